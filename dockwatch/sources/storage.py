@@ -73,3 +73,15 @@ def remove_tree(spark: SparkSession, path: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def list_dirs(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders directly in ``folder`` starting with ``prefix``."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(jpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
