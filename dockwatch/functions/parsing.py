@@ -30,13 +30,22 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 NUMBER_SHAPE = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
+def _only(text: Column, chars: str) -> Column:
+    """True when ``text`` consists of ``chars`` only (a cheap character map, no regex)."""
+    return F.translate(text, chars, "") == F.lit("")
+
+
 def count_value(text) -> Column:
     """Read a count as int: ``12`` and ``12.7`` give 12, anything else NULL.
 
-    Values too large for an int also give NULL. An int input passes through.
+    Values too large for an int also give NULL. Plain digit strings, nearly
+    every value of the feed, take a direct cast; only other text goes
+    through the full pattern.
     """
-    digits = F.regexp_extract(as_column(text).cast("string"), COUNT_SHAPE, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    c = as_column(text).cast("string")
+    digits = F.regexp_extract(c, COUNT_SHAPE, 1)
+    general = F.when(digits != "", digits.try_cast("int"))
+    return F.when(_only(c, "0123456789") & (c != ""), c.try_cast("int")).otherwise(general)
 
 
 def status_flag(text) -> Column:
@@ -47,15 +56,22 @@ def status_flag(text) -> Column:
 def event_time(text) -> Column:
     """Parse an ISO 8601 observation time with its offset into an instant.
 
-    Fractional seconds, missing offsets, blanks and junk give NULL.
+    Fractional seconds, missing offsets, blanks and junk give NULL, and so
+    do impossible dates and times. Once the pattern has fixed the shape
+    (which always includes an offset), Spark's own ISO 8601 cast reads the
+    instant; it agrees with the ``EVENT_TIME_FORMAT`` parser and is cheaper.
     """
     c = as_column(text)
-    return F.when(c.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(c.rlike(EVENT_TIME_SHAPE), c.try_cast("timestamp"))
 
 
 def _number(text: Column) -> Column:
+    # Text made of digits, signs and points only (after trimming spaces) is
+    # a number exactly when a cast accepts it; anything else takes the pattern.
+    trimmed = F.trim(text)
     part = F.regexp_extract(text, NUMBER_SHAPE, 1)
-    return F.when(part != "", part.try_cast("double"))
+    general = F.when(part != "", part.try_cast("double"))
+    return F.when(_only(trimmed, "0123456789.+-"), trimmed.try_cast("double")).otherwise(general)
 
 
 def latitude(text) -> Column:

@@ -94,21 +94,21 @@ def hourly_heatmap(profile: DataFrame) -> DataFrame:
     """Heat-map cells: mean bikes by hour of day and rounded full-station count.
 
     The long form of a pivot with hours as rows and rounded counts as
-    columns; empty cells are 0. The profile has at most 24 rows, so the pivot
-    values (distinct rounded counts) are bounded by 24.
+    columns; empty cells are 0. The profile has at most 24 rows, so the set
+    of rounded counts (the pivot's columns) holds at most 24 values; it is
+    computed once as a scalar subquery and spread over every hour present.
     """
     rounded = profile.select(
         "heure",
         F.round("moy_stations_pleines", 0).cast("int").alias("stations_pleines"),
         "moy_velos",
     )
-    wide = rounded.groupBy("heure").pivot("stations_pleines").agg(F.avg("moy_velos")).na.fill(0.0)
-    cells = [c for c in wide.columns if c != "heure"]
-    if not cells:
-        return rounded.select("heure", "stations_pleines", "moy_velos").limit(0)
-    long = wide.unpivot(["heure"], cells, "stations_pleines", "moy_velos")
-    return long.select(
-        "heure", F.col("stations_pleines").cast("int"), F.col("moy_velos").cast("double")
+    columns = rounded.select(F.array_sort(F.collect_set("stations_pleines"))).scalar()
+    grid = rounded.select("heure").distinct().select("heure", F.explode(columns).alias("stations_pleines"))
+    cells = rounded.groupBy("heure", "stations_pleines").agg(F.avg("moy_velos").alias("moy_velos"))
+    joined = grid.join(cells, ["heure", "stations_pleines"], "left")
+    return joined.select(
+        "heure", "stations_pleines", F.coalesce(F.col("moy_velos"), F.lit(0.0)).alias("moy_velos")
     ).orderBy("heure", "stations_pleines")
 
 

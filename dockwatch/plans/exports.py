@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwatch.functions import columns as C
 from dockwatch.operators import snapshots, stations, zones
 from dockwatch.sources import files, storage, tables
 
@@ -29,14 +30,16 @@ ZONE_EXPORT_PREFIX = "stats_arrondissements_"
 def run_batch_reports(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
     """The batch job: count the input rows, then write the three reports.
 
-    ``raw`` holds the export with every value as text. The typed, enriched
-    rows are cached for the three reports, which would otherwise each scan
+    ``raw`` holds the export with every value as text. The installed rows,
+    with only the columns the reports read and their counts typed, are
+    cached for the three reports, which would otherwise each scan and parse
     the input again. Each report replaces its folder, so a rerun gives the
     same files. Returns (report, n_rows, input_rows), counted from the
     written files.
     """
     input_rows = raw.count()
-    obs = snapshots.enrich(raw).cache()
+    needed = raw.select(C.NAME, C.ZONE, C.INSTALLED, C.BIKES, C.CAPACITY, C.MECHANICAL, C.EBIKE)
+    obs = snapshots.typed_counts(snapshots.installed_only(needed)).cache()
     try:
         reports = {
             TOP_STATIONS_REPORT: stations.top_stations(obs),

@@ -30,14 +30,16 @@ def read_landing(
     spark: SparkSession,
     folder: str,
     sep: str = ";",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Stream the landing folder: 14 feed columns, then ``file_name`` and ``landed_at``.
 
-    ``max_files_per_trigger=1`` makes each landed file one micro-batch, so
-    per-file outputs and landing order hold. ``strict=True`` checks each
-    file's header against the schema instead of binding by position.
+    By default each trigger takes every file landed since the previous one.
+    ``max_files_per_trigger=1`` makes each landed file its own micro-batch,
+    in landing order, for jobs whose output is per file or depends on which
+    copy of a row arrives first. ``strict=True`` checks each file's header
+    against the schema instead of binding by position.
     """
     reader = (
         spark.readStream.schema(feed_schema())

@@ -27,11 +27,18 @@ ALERT_EVERY = "30 seconds"
 RANKING_EVERY = "60 seconds"
 
 
-def live_stream(spark: SparkSession, landing: str, sep: str = ";", strict: bool = False) -> DataFrame:
+def live_stream(
+    spark: SparkSession, landing: str, sep: str = ";", strict: bool = False, per_file: bool = False
+) -> DataFrame:
     """The landing folder as a stream of enriched rows: ``file_name``, ``landed_at``, then the 23
     enriched columns. The arrival time (``timestamp``) is the landing time of the row's file.
+
+    ``per_file=True`` makes every landed file its own micro-batch, in landing
+    order (needed by the fan-out and the deduplication); otherwise a trigger
+    takes all files landed since the previous one.
     """
-    return snapshots.enrich(read_landing(spark, landing, sep=sep, strict=strict), keep=[C.FILE_NAME, C.LANDED_AT])
+    rows = read_landing(spark, landing, sep=sep, strict=strict, max_files_per_trigger=1 if per_file else None)
+    return snapshots.enrich(rows, keep=[C.FILE_NAME, C.LANDED_AT])
 
 
 def _start(
@@ -188,7 +195,10 @@ def start_fanout(
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> StreamingQuery:
-    """The three-way sink: enriched rows, per-file top ten and per-file zone statistics."""
+    """The three-way sink: enriched rows, per-file top ten and per-file zone statistics.
+
+    Give it a ``live_stream(..., per_file=True)`` so that each micro-batch is one landed file.
+    """
     rows = stream.select(C.FILE_NAME, *C.ENRICHED_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
