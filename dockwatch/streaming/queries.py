@@ -41,15 +41,21 @@ def live_stream(
     return snapshots.enrich(rows, keep=[C.FILE_NAME, C.LANDED_AT])
 
 
-def _start(
+def start_batch_job(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    name: str | None,
-    every: str,
-    available_now: bool,
+    name: str | None = None,
+    every: str = ALERT_EVERY,
+    available_now: bool = False,
     output_mode: str = "append",
 ) -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``.
+
+    The extension point for custom outputs: the handler should write with
+    ``dockwatch.streaming.sinks.write_batch`` (or another replay-safe write)
+    and let errors propagate, so a failed batch is retried, never dropped.
+    """
     writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     if name:
@@ -76,7 +82,7 @@ def start_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(monitoring.order_alerts(batch, kind), output, batch_id)
 
-    return _start(rows, handle, checkpoint, name, every, available_now)
+    return start_batch_job(rows, handle, checkpoint, name, every, available_now)
 
 
 def alerts_table(spark: SparkSession, output: str, kind: str, schema=None) -> DataFrame:
@@ -123,7 +129,7 @@ def start_top_observations(
             return
         sinks.write_batch(top(candidates, [C.BIKES], ties, k), output, batch_id)
 
-    return _start(rows, handle, checkpoint, name, every, available_now)
+    return start_batch_job(rows, handle, checkpoint, name, every, available_now)
 
 
 def top_observations_table(spark: SparkSession, output: str, k: int = 20) -> DataFrame:
@@ -155,7 +161,7 @@ def start_zone_stats(
         ordered = batch.orderBy(desc("avg_occupation_rate"), asc(C.ZONE))
         sinks.write_batch(ordered.coalesce(1), output, batch_id)
 
-    return _start(stats, handle, checkpoint, name, every, available_now, output_mode="complete")
+    return start_batch_job(stats, handle, checkpoint, name, every, available_now, output_mode="complete")
 
 
 def zone_stats_table(spark: SparkSession, output: str) -> DataFrame:
@@ -204,7 +210,7 @@ def start_fanout(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fanout_batch(batch, batch_id, root, fmt, options)
 
-    return _start(rows, handle, checkpoint, name, every, available_now)
+    return start_batch_job(rows, handle, checkpoint, name, every, available_now)
 
 
 def fanout_collection(spark: SparkSession, root: str, collection: str = ENRICHED_COLLECTION) -> DataFrame:
