@@ -136,3 +136,8 @@ def namesake_stations(df: DataFrame) -> DataFrame:
         F.count_distinct(C.ZONE).alias("n_zones"),
     )
     return named.filter(F.col("n_codes") >= 2)
+
+
+def station_capacity_view(stations: DataFrame) -> DataFrame:
+    """Station name with mean bikes, mean capacity and peak bikes, as the station tables show them."""
+    return stations.select(C.NAME, "moy_velos", "capacite_moyenne", "max_velos")

@@ -209,3 +209,8 @@ def approx_rate_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("rate", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
     return q.select(C.ZONE, "n_obs", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+
+
+def zone_capacity_view(overview: DataFrame) -> DataFrame:
+    """Zone, stations, capacity, bikes and occupancy: the data behind the capacity scatter plots."""
+    return overview.select(C.ZONE, "nb_stations", "capacite_totale", "total_velos_disponibles", "taux_occupation")
