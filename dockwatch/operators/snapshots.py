@@ -138,3 +138,21 @@ def quality_report(df: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(C.FEED_COLUMNS)}, {pairs}) AS (column_name, n_null, n_invalid)").select(
         "column_name", F.col("n_null").cast("long"), F.col("n_invalid").cast("long")
     )
+
+
+def export_file_health(df: DataFrame, max_delay_seconds: int = 3 * 3600) -> DataFrame:
+    """Per export file: rows, late rows, rows without event time, and deliveries.
+
+    ``n_deliveries`` counts the distinct landing times of the file, so a file
+    delivered twice shows 2 (its rows then count twice in ``n_rows``).
+    ``first_landed_at`` is its first landing.
+    """
+    ev = event_time(F.col(C.DUEDATE))
+    delay = seconds_between(F.col(C.LANDED_AT), ev)
+    return df.groupBy(C.SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(delay > F.lit(max_delay_seconds)).alias("n_late"),
+        F.count_if(ev.isNull()).alias("n_without_event_time"),
+        F.count_distinct(C.LANDED_AT).alias("n_deliveries"),
+        F.min(C.LANDED_AT).alias("first_landed_at"),
+    )

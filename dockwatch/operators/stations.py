@@ -141,3 +141,54 @@ def namesake_stations(df: DataFrame) -> DataFrame:
 def station_capacity_view(stations: DataFrame) -> DataFrame:
     """Station name with mean bikes, mean capacity and peak bikes, as the station tables show them."""
     return stations.select(C.NAME, "moy_velos", "capacite_moyenne", "max_velos")
+
+
+def stale_capacity_stations(obs: DataFrame) -> DataFrame:
+    """Stations whose stated capacity looks stale: bikes above it, or it changes over time.
+
+    Over installed observations with readable bikes and capacity, per
+    station code: ``n_obs``, ``n_over_capacity`` (bikes above capacity),
+    ``pct_over_capacity``, the smallest and largest capacity and the number
+    of distinct capacities. Returns the stations with at least one
+    observation over capacity or more than one capacity, most affected first.
+    """
+    rows = installed_only(obs).filter(F.col(C.BIKES).isNotNull() & F.col(C.CAPACITY).isNotNull())
+    per = rows.groupBy(C.STATIONCODE).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count_if(F.col(C.BIKES) > F.col(C.CAPACITY)).alias("n_over_capacity"),
+        F.min(C.CAPACITY).alias("min_capacity"),
+        F.max(C.CAPACITY).alias("max_capacity"),
+        F.count_distinct(C.CAPACITY).alias("n_capacities"),
+    )
+    flagged = per.filter((F.col("n_over_capacity") > 0) | (F.col("n_capacities") > 1))
+    return flagged.select(
+        C.STATIONCODE,
+        "n_obs",
+        "n_over_capacity",
+        (F.lit(100.0) * F.col("n_over_capacity") / F.col("n_obs")).alias("pct_over_capacity"),
+        "min_capacity",
+        "max_capacity",
+        "n_capacities",
+    ).orderBy(F.col("pct_over_capacity").desc(), asc(C.STATIONCODE))
+
+
+def rebalancing_priority(obs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` stations most often empty or full, where rebalancing helps most.
+
+    Over installed observations with readable bikes and free docks, per
+    station code: ``n_obs``, ``pct_empty`` (no bike), ``pct_full`` (no free
+    dock) and ``priority`` = pct_empty + pct_full.
+    """
+    rows = installed_only(obs).filter(F.col(C.BIKES).isNotNull() & F.col(C.DOCKS).isNotNull())
+    per = rows.groupBy(C.STATIONCODE).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count_if(F.col(C.BIKES) == 0).alias("_empty"),
+        F.count_if(F.col(C.DOCKS) == 0).alias("_full"),
+    )
+    scored = per.select(
+        C.STATIONCODE,
+        "n_obs",
+        (F.lit(100.0) * F.col("_empty") / F.col("n_obs")).alias("pct_empty"),
+        (F.lit(100.0) * F.col("_full") / F.col("n_obs")).alias("pct_full"),
+    ).withColumn("priority", F.col("pct_empty") + F.col("pct_full"))
+    return top(scored, ["priority"], [C.STATIONCODE], k)

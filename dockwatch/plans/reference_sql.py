@@ -483,3 +483,28 @@ ZONE_REPORT_EXPORT_SQL = f"""{ZONES}
 SELECT nom_arrondissement_communes, nb_stations, capacite_totale, moy_velos_disponibles, total_velos_disponibles,
   taux_occupation
 FROM overview"""
+
+STALE_CAPACITY_STATIONS_SQL = f"""{OBS}, per AS (
+  SELECT stationcode, count(*) AS n_obs, count(*) FILTER (WHERE numbikesavailable > capacity) AS n_over_capacity,
+    min(capacity) AS min_capacity, max(capacity) AS max_capacity, count(DISTINCT capacity) AS n_capacities
+  FROM obs WHERE is_installed = 'OUI' AND numbikesavailable IS NOT NULL AND capacity IS NOT NULL GROUP BY 1
+)
+SELECT stationcode, n_obs, n_over_capacity, 100.0 * n_over_capacity / n_obs AS pct_over_capacity, min_capacity,
+  max_capacity, n_capacities
+FROM per WHERE n_over_capacity > 0 OR n_capacities > 1
+ORDER BY pct_over_capacity DESC, stationcode"""
+
+REBALANCING_PRIORITY_SQL = f"""{OBS}, per AS (
+  SELECT stationcode, count(*) AS n_obs,
+    100.0 * count(*) FILTER (WHERE numbikesavailable = 0) / count(*) AS pct_empty,
+    100.0 * count(*) FILTER (WHERE numdocksavailable = 0) / count(*) AS pct_full
+  FROM obs WHERE is_installed = 'OUI' AND numbikesavailable IS NOT NULL AND numdocksavailable IS NOT NULL GROUP BY 1
+)
+SELECT *, pct_empty + pct_full AS priority FROM per ORDER BY priority DESC, stationcode LIMIT 20"""
+
+EXPORT_FILE_HEALTH_SQL = f"""{OBS}
+SELECT source_file, count(*) AS n_rows,
+  count(*) FILTER (WHERE floor((epoch_us(landed_at) - epoch_us(duedate_parsed)) / 1000000) > 10800) AS n_late,
+  count(*) FILTER (WHERE duedate_parsed IS NULL) AS n_without_event_time,
+  count(DISTINCT landed_at) AS n_deliveries, min(landed_at) AS first_landed_at
+FROM obs GROUP BY 1"""

@@ -290,3 +290,18 @@ def station_daily_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_outage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.outage_periods(snapshot_rows(spark, base_dir))
+
+
+# --- further operational checks -------------------------------------------------
+
+
+def stale_capacity_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.stale_capacity_stations(snapshot_rows(spark, base_dir))
+
+
+def rebalancing_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.rebalancing_priority(snapshot_rows(spark, base_dir))
+
+
+def export_file_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.export_file_health(tables.station_snapshots(spark, base_dir))

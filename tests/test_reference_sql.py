@@ -63,10 +63,16 @@ CASES = [
     ("station_availability_changes", reports.station_availability_changes, R.STATION_AVAILABILITY_CHANGES_SQL),
     ("station_daily_turnover", reports.station_daily_turnover, R.STATION_DAILY_TURNOVER_SQL),
     ("station_outage_periods", reports.station_outage_periods, R.STATION_OUTAGE_PERIODS_SQL),
+    ("stale_capacity_stations", reports.stale_capacity_stations, R.STALE_CAPACITY_STATIONS_SQL),
+    ("rebalancing_priority", reports.rebalancing_priority, R.REBALANCING_PRIORITY_SQL),
+    ("export_file_health", reports.export_file_health, R.EXPORT_FILE_HEALTH_SQL),
 ]
 
 # Jobs whose row order is part of the result (ties are broken on keys).
-ORDERED = {"zone_report", "top_stations", "top_availability", "watch_list", "top_observations", "hourly_series", "rate_histogram"}
+ORDERED = {
+    "zone_report", "top_stations", "top_availability", "watch_list", "top_observations", "hourly_series",
+    "rate_histogram", "rebalancing_priority",
+}
 
 
 @pytest.fixture(scope="module")
