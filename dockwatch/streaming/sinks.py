@@ -43,19 +43,25 @@ def read_collection(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 def has_batches(spark: SparkSession, path: str) -> bool:
     """True when the collection at ``path`` holds at least one written batch."""
-    return bool(storage.list_dirs(spark, path, f"{BATCH_ID}="))
+    return bool(batch_ids(spark, path))
 
 
-def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written to a collection, ascending (a folder listing, no data read)."""
+    prefix = f"{BATCH_ID}="
+    return sorted(int(d[len(prefix):]) for d in storage.list_dirs(spark, path, prefix))
+
+
+def latest_batch(spark: SparkSession, path: str, before: int | None = None, fmt: str = "parquet") -> DataFrame | None:
     """Rows of the newest batch of a snapshot collection (optionally older than ``before``).
 
     Snapshot collections hold a complete small result per batch; the newest
-    one is the current result. Returns None when there is none yet.
+    one is the current result. Only that batch's folder is read, so the cost
+    does not grow with the number of batches kept. Returns None when there
+    is none yet.
     """
-    if not has_batches(spark, path):
+    ids = [b for b in batch_ids(spark, path) if before is None or b < before]
+    if not ids:
         return None
-    rows = read_collection(spark, path)
-    if before is not None:
-        rows = rows.filter(F.col(BATCH_ID) < before)
-    newest = rows.select(F.max(BATCH_ID)).scalar()
-    return rows.filter(F.col(BATCH_ID) == newest)
+    rows = spark.read.format(fmt).load(f"{path}/{BATCH_ID}={ids[-1]}")
+    return rows.withColumn(BATCH_ID, F.lit(ids[-1]).cast("long"))
