@@ -6,6 +6,7 @@ rows repeat, arrive late and come from export files delivered twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -44,12 +45,20 @@ def typed_counts(df: DataFrame) -> DataFrame:
     return df.select(*[_typed_count(df, c) if c in C.COUNT_COLUMNS else F.col(c) for c in df.columns])
 
 
-def enrich(df: DataFrame, arrival: str | None = C.LANDED_AT, keep: Iterable[str] = ()) -> DataFrame:
+def _arrival(arrival) -> Column:
+    if arrival is None:
+        return F.current_timestamp()
+    if isinstance(arrival, dt.datetime):
+        return F.lit(arrival).cast("timestamp")
+    return F.col(arrival)
+
+
+def enrich(df: DataFrame, arrival: str | dt.datetime | None = C.LANDED_AT, keep: Iterable[str] = ()) -> DataFrame:
     """Type the counts and add the nine derived columns, in one projection.
 
     Output: the ``keep`` columns, the 14 feed columns (counts as int), then
-    ``timestamp`` (arrival time: the ``arrival`` column, or processing time
-    when it is None), ``taux_occupation``, ``taux_disponibilite``,
+    ``timestamp`` (arrival time: the ``arrival`` column, a fixed time, or
+    processing time when it is None), ``taux_occupation``, ``taux_disponibilite``,
     ``latitude``, ``longitude``, the three ``*_bool`` flags and
     ``duedate_parsed``. Unused derived columns cost nothing: Catalyst prunes them.
     """
@@ -57,7 +66,7 @@ def enrich(df: DataFrame, arrival: str | None = C.LANDED_AT, keep: Iterable[str]
     counts = {c: _count_expr(df, c) for c in C.COUNT_COLUMNS}
     feed = [counts[c].alias(c) if c in counts else F.col(c) for c in C.FEED_COLUMNS]
     bikes, docks, cap = counts[C.BIKES], counts[C.DOCKS], counts[C.CAPACITY]
-    arrival_col = F.current_timestamp() if arrival is None else F.col(arrival)
+    arrival_col = _arrival(arrival)
     derived = [
         arrival_col.alias(C.ARRIVAL),
         occupancy_rate(bikes, cap).alias(C.OCCUPANCY),

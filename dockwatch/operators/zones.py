@@ -143,12 +143,16 @@ def occupancy_share(overview: DataFrame, n: int = 8) -> DataFrame:
     return share_of_leading(overview, "taux_occupation", n)
 
 
-def zone_bike_share(zones: DataFrame, n: int = 8, min_stations: int = 0, min_bikes: int = 0) -> DataFrame:
-    """Pie data: bike shares of the first ``n`` zones passing both minimum filters (inclusive)."""
-    kept = zones.filter(
+def filter_zones(zones: DataFrame, min_stations: int = 0, min_bikes: int = 0) -> DataFrame:
+    """Zones with at least ``min_stations`` stations and ``min_bikes`` bikes (NULL fails)."""
+    return zones.filter(
         (F.col("nb_stations") >= F.lit(min_stations)) & (F.col("total_velos_disponibles") >= F.lit(min_bikes))
     )
-    return share_of_leading(kept, "total_velos_disponibles", n)
+
+
+def zone_bike_share(zones: DataFrame, n: int = 8, min_stations: int = 0, min_bikes: int = 0) -> DataFrame:
+    """Pie data: bike shares of the first ``n`` zones passing both minimum filters (inclusive)."""
+    return share_of_leading(filter_zones(zones, min_stations, min_bikes), "total_velos_disponibles", n)
 
 
 def station_share(zones: DataFrame, n: int = 10) -> DataFrame:
