@@ -27,14 +27,14 @@ from dockwatch.functions.parsing import (
 from dockwatch.functions.timeparts import seconds_between
 
 
-def _count_expr(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, StringType):
+def _count_expr(schema, name: str) -> Column:
+    if isinstance(schema[name].dataType, StringType):
         return count_value(F.col(name))
     return F.col(name).cast("int")
 
 
-def _typed_count(df: DataFrame, name: str) -> Column:
-    return _count_expr(df, name).alias(name)
+def _typed_count(schema, name: str) -> Column:
+    return _count_expr(schema, name).alias(name)
 
 
 def typed_counts(df: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def typed_counts(df: DataFrame) -> DataFrame:
 
     Columns keep their names and order; counts that are already integers pass through.
     """
-    return df.select(*[_typed_count(df, c) if c in C.COUNT_COLUMNS else F.col(c) for c in df.columns])
+    schema = df.schema
+    return df.select(*[_typed_count(schema, c) if c in C.COUNT_COLUMNS else F.col(c) for c in df.columns])
 
 
 def _arrival(arrival) -> Column:
@@ -63,7 +64,8 @@ def enrich(df: DataFrame, arrival: str | dt.datetime | None = C.LANDED_AT, keep:
     ``duedate_parsed``. Unused derived columns cost nothing: Catalyst prunes them.
     """
     keep = list(keep)
-    counts = {c: _count_expr(df, c) for c in C.COUNT_COLUMNS}
+    schema = df.schema
+    counts = {c: _count_expr(schema, c) for c in C.COUNT_COLUMNS}
     feed = [counts[c].alias(c) if c in counts else F.col(c) for c in C.FEED_COLUMNS]
     bikes, docks, cap = counts[C.BIKES], counts[C.DOCKS], counts[C.CAPACITY]
     arrival_col = _arrival(arrival)
