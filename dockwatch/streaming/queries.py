@@ -164,11 +164,17 @@ def start_zone_stats(
     return start_batch_job(stats, handle, checkpoint, name, every, available_now, output_mode="complete")
 
 
-def zone_stats_table(spark: SparkSession, output: str) -> DataFrame:
-    """The newest complete zone table."""
+def zone_stats_table(spark: SparkSession, output: str, schema=None) -> DataFrame:
+    """The newest complete zone table.
+
+    Before any installed observation has arrived the table is empty, with
+    ``schema`` (the statistics' schema, ``zone_monitor_stats(stream).schema``).
+    """
     latest = sinks.latest_batch(spark, output)
     if latest is None:
-        raise ValueError(f"no zone statistics written yet at {output}")
+        if schema is None:
+            raise ValueError(f"no zone statistics written yet at {output}")
+        return spark.createDataFrame([], schema)
     return latest.drop(sinks.BATCH_ID).orderBy(desc("avg_occupation_rate"), asc(C.ZONE))
 
 
