@@ -50,11 +50,16 @@ def run_batch_reports(spark: SparkSession, raw: DataFrame, output_dir: str) -> D
             files.write_report(df, posixpath.join(output_dir, name))
     finally:
         obs.unpersist()
-    written = None
-    for name in reports:
-        back = spark.read.csv(posixpath.join(output_dir, name), header=True)
-        counted = back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
-        written = counted if written is None else written.unionByName(counted)
+    # One read of the three written files, counted per report folder.
+    folders = [posixpath.join(output_dir, name) for name in reports]
+    back = spark.read.csv(folders, header=True).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("report")
+    )
+    counted = back.groupBy("report").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = spark.createDataFrame([(name,) for name in reports], "report string")
+    written = names.join(counted, "report", "left").select(
+        "report", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
+    )
     return written.withColumn("input_rows", F.lit(input_rows).cast("long"))
 
 
