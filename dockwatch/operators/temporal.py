@@ -94,22 +94,31 @@ def hourly_heatmap(profile: DataFrame) -> DataFrame:
     """Heat-map cells: mean bikes by hour of day and rounded full-station count.
 
     The long form of a pivot with hours as rows and rounded counts as
-    columns; empty cells are 0. The profile has at most 24 rows, so the set
-    of rounded counts (the pivot's columns) holds at most 24 values; it is
-    computed once as a scalar subquery and spread over every hour present.
+    columns; empty cells are 0. The profile has at most 24 rows (one per
+    hour of day), so it folds into a single row of arrays in one pass; the
+    grid is expanded from those arrays and each cell averages its matching
+    profile rows, with no join and no second pass over the series.
     """
     rounded = profile.select(
         "heure",
         F.round("moy_stations_pleines", 0).cast("int").alias("stations_pleines"),
         "moy_velos",
     )
-    columns = rounded.select(F.array_sort(F.collect_set("stations_pleines"))).scalar()
-    grid = rounded.select("heure").distinct().select("heure", F.explode(columns).alias("stations_pleines"))
-    cells = rounded.groupBy("heure", "stations_pleines").agg(F.avg("moy_velos").alias("moy_velos"))
-    joined = grid.join(cells, ["heure", "stations_pleines"], "left")
-    return joined.select(
-        "heure", "stations_pleines", F.coalesce(F.col("moy_velos"), F.lit(0.0)).alias("moy_velos")
-    ).orderBy("heure", "stations_pleines")
+    folded = rounded.agg(
+        F.array_sort(F.collect_set("heure")).alias("hours"),
+        F.array_sort(F.collect_set("stations_pleines")).alias("levels"),
+        F.collect_list(F.struct("heure", "stations_pleines", "moy_velos")).alias("cells"),
+    )
+    grid = folded.select(F.explode("hours").alias("heure"), "levels", "cells").select(
+        "heure", F.explode("levels").alias("stations_pleines"), "cells"
+    )
+    matching = F.filter(
+        "cells",
+        lambda c: (c["heure"] == F.col("heure")) & (c["stations_pleines"] == F.col("stations_pleines")),
+    )
+    total = F.aggregate(matching, F.lit(0.0), lambda acc, c: acc + c["moy_velos"])
+    mean = F.when(F.size(matching) > 0, total / F.size(matching)).otherwise(F.lit(0.0))
+    return grid.select("heure", "stations_pleines", mean.alias("moy_velos")).orderBy("heure", "stations_pleines")
 
 
 def station_hour_profile(obs: DataFrame, tz: str = "Europe/Paris") -> DataFrame:
