@@ -173,3 +173,21 @@ def test_watermarked_hourly_emits_closed_hours(spark, landing, tmp_path):
     assert got.columns == ["datetime", *temporal.SERIES_COLUMNS]
     full = {tuple(r) for r in temporal.hourly_series(landed_rows(spark, landing)).collect()}
     assert {tuple(r) for r in got.collect()} <= full
+
+
+def test_live_monitor_runs_every_output(spark, landing, tmp_path):
+    from dockwatch.streaming import monitor
+
+    root = str(tmp_path / "live")
+    started = monitor.start_live_monitor(spark, landing, root, available_now=True)
+    assert set(started) == {
+        "alerts_empty", "alerts_full", "alerts_ebike", "alerts_out_of_service",
+        "top_observations", "zone_stats", "fanout",
+    }
+    monitor.await_all(started)
+    summary = {r["output"]: r["n_rows"] for r in monitor.monitor_summary(spark, root).collect()}
+    assert summary["alerts_empty"] == 2
+    assert summary["alerts_out_of_service"] == 4
+    assert summary["fanout/snapshots"] == 9
+    assert summary["fanout/top_stations"] == 9
+    assert all(not q.isActive for q in started.values())
