@@ -30,10 +30,13 @@ def latest_per_station_hour(obs: DataFrame) -> DataFrame:
     flags. ``max`` over a struct is a partial aggregate, so a station that
     reports very often contributes one partial row per task and hour.
     """
-    timed = obs.filter(F.col(C.EVENT_TIME).isNotNull())
-    return timed.groupBy(C.STATIONCODE, utc_hour_start(F.col(C.EVENT_TIME)).alias("datetime")).agg(
+    # Rows without an event time form one group per station (hour NULL) and
+    # are dropped after the aggregate; filtering them first would make
+    # Spark parse every event time twice (in the filter and the projection).
+    kept = obs.groupBy(C.STATIONCODE, utc_hour_start(F.col(C.EVENT_TIME)).alias("datetime")).agg(
         F.max(F.struct(*KEPT_ROW_ORDER)).alias("kept")
-    ).select(C.STATIONCODE, "datetime", "kept.*")
+    )
+    return kept.filter(F.col(f"kept.{C.EVENT_TIME}").isNotNull()).select(C.STATIONCODE, "datetime", "kept.*")
 
 
 def series_aggregates():
