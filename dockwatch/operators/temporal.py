@@ -130,12 +130,17 @@ def station_hour_profile(obs: DataFrame, tz: str = "Europe/Paris") -> DataFrame:
     For rebalancing: where and when stations tend to run dry. Uses installed
     observations with an event time and a readable bike count.
     """
-    rows = installed_only(obs).filter(F.col(C.EVENT_TIME).isNotNull() & F.col(C.BIKES).isNotNull())
+    rows = installed_only(obs)
+    # Counting readable bike values, and dropping groups without event time
+    # or without any readable count after the aggregate, parses each event
+    # time once.
     profile = rows.groupBy(C.STATIONCODE, local_hour(F.col(C.EVENT_TIME), tz).alias("heure")).agg(
-        F.count(F.lit(1)).alias("n_obs"),
+        F.count(C.BIKES).alias("n_obs"),
         F.avg(C.BIKES).alias("moy_velos"),
         F.count_if(F.col(C.BIKES) == 0).alias("_empty"),
+        F.max(C.EVENT_TIME).alias("_t"),
     )
+    profile = profile.filter(F.col("_t").isNotNull() & (F.col("n_obs") > 0))
     return profile.select(
         C.STATIONCODE,
         "heure",

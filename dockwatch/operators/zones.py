@@ -54,9 +54,11 @@ def zone_report(obs: DataFrame) -> DataFrame:
 
 def daily_zone_report(obs: DataFrame) -> DataFrame:
     """``zone_stats`` per UTC calendar day of the event time (rows without one are dropped)."""
-    dated = installed_only(obs).filter(F.col(C.EVENT_TIME).isNotNull())
-    dated = dated.withColumn("day", utc_date(F.col(C.EVENT_TIME)))
-    return dated.groupBy("day", C.ZONE).agg(*_zone_aggregates())
+    dated = installed_only(obs).withColumn("day", utc_date(F.col(C.EVENT_TIME)))
+    per_day = dated.groupBy("day", C.ZONE).agg(*_zone_aggregates(), F.max(C.EVENT_TIME).alias("_t"))
+    # The group of rows without event time is dropped after the aggregate,
+    # on an aggregate value, so each event time is parsed once.
+    return per_day.filter(F.col("_t").isNotNull()).drop("_t")
 
 
 def zone_overview(zones: DataFrame) -> DataFrame:
