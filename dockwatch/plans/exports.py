@@ -30,16 +30,16 @@ ZONE_EXPORT_PREFIX = "stats_arrondissements_"
 def run_batch_reports(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
     """The batch job: count the input rows, then write the three reports.
 
-    ``raw`` holds the export with every value as text. The installed rows,
-    with only the columns the reports read and their counts typed, are
-    cached for the three reports, which would otherwise each scan and parse
-    the input again. Each report replaces its folder, so a rerun gives the
-    same files. Returns (report, n_rows, input_rows), counted from the
-    written files.
+    ``raw`` holds the export with every value as text. The rows, with only
+    the columns the reports read and their counts typed, are cached once:
+    the input count and the three reports all read the cache instead of
+    scanning and parsing the input again. Each report replaces its folder,
+    so a rerun gives the same files. Returns (report, n_rows, input_rows),
+    counted from the written files.
     """
-    input_rows = raw.count()
     needed = raw.select(C.NAME, C.ZONE, C.INSTALLED, C.BIKES, C.CAPACITY, C.MECHANICAL, C.EBIKE)
-    obs = snapshots.typed_counts(snapshots.installed_only(needed)).cache()
+    obs = snapshots.typed_counts(needed).cache()
+    input_rows = obs.count()
     try:
         reports = {
             TOP_STATIONS_REPORT: stations.top_stations(obs),
