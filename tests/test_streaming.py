@@ -191,3 +191,16 @@ def test_live_monitor_runs_every_output(spark, landing, tmp_path):
     assert summary["fanout/snapshots"] == 9
     assert summary["fanout/top_stations"] == 9
     assert all(not q.isActive for q in started.values())
+
+
+def test_dedup_within_a_window_still_drops_close_copies(spark, landing, tmp_path):
+    land(landing, "poll_0-2.csv", EDGE_LINES[:3], FIRST_LANDING + 4000)
+    out = str(tmp_path / "out")
+    q = state.start_dedup(
+        queries.live_stream(spark, landing, per_file=True), out, str(tmp_path / "cp"), available_now=True,
+        within="2 hours",
+    )
+    q.awaitTermination()
+    rows = state.dedup_table(spark, out)
+    assert rows.count() == 9
+    assert rows.filter(F.col(C.FILE_NAME) == "poll_0-2.csv").count() == 0
