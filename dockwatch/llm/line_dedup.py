@@ -47,37 +47,39 @@ def _rarity(texts: DataFrame) -> Column:
     return F.split(F.lit(places), ",").cast("array<int>")
 
 
-def line_sets(texts: DataFrame, rarity: Column) -> DataFrame:
-    """One row for each line with a word: doc_id, text_key, line_no, and its words as ``tokens``.
+def text_lines(texts: DataFrame) -> DataFrame:
+    """One row for each line with a word: doc_id, text_key, line_no, line."""
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.btrim("line", F.lit(" \t\n\x0b\f\r")) != "")
+
+
+def line_tokens(rarity: Column) -> Column:
+    """The set of the words of ``line`` as sorted tokens.
 
     A token is a word's hash whose first 16 bits, the hash range, are replaced by
     the range's place, so the order of tokens is the order of rarity.
     """
-    token = lambda h: F.shiftleft((F.get(rarity, F.shiftrightunsigned(h, 48).cast("int")) - FREQUENCY_RANGES // 2).cast("long"), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))
-    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.select("doc_id", "text_key", "line_no", F.transform(words(F.col("line")), lambda w: token(F.xxhash64(w))).alias("all_tokens"))
-    return hashed.where(F.size("all_tokens") > 0).select("doc_id", "text_key", "line_no", F.sort_array(F.array_distinct("all_tokens")).alias("tokens"))
+    place = lambda h: (F.get(rarity, F.shiftrightunsigned(h, 48).cast("int")) - FREQUENCY_RANGES // 2).cast("long")
+    token = lambda h: F.shiftleft(place(h), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))
+    return F.sort_array(F.array_distinct(F.transform(words(F.col("line")), lambda w: token(F.xxhash64(w)))))
 
 
-def _with_signature(lines: DataFrame, percent: int) -> DataFrame:
-    """Adds the set's identity (``key``, ``bits``), its size ``n`` and the ``prefix`` that a similar set must meet.
+def _signatures(lines: DataFrame, percent: int) -> DataFrame:
+    """From ``tokens``: the set's identity ``key``, its size ``n``, two bitmaps, and the ``prefix`` that a similar set must meet.
 
-    ``bits`` has the parity of the number of tokens for each value of their last
-    six bits, so two bitmaps differ in no more bits than their sets in tokens.
+    The bitmaps have the parity of the number of tokens for each value of their
+    last seven bits, so they differ in no more bits than two sets in tokens.
     """
     n = F.size("tokens")
     length = n - F.ceil(n * percent / 100).cast("int") + 1
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))
+    bitmap = lambda half: F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: F.when(t.bitwiseAND(64) == half, bits.bitwiseXOR(bit(t))).otherwise(bits))
     return lines.select(
-        "doc_id", "text_key", "line_no", n.alias("n"), F.xxhash64("tokens").alias("key"),
-        F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(_bit(t))).alias("bits"),
+        "doc_id", "text_key", "line_no", n.alias("n"), F.xxhash64("tokens").alias("key"), bitmap(0).alias("bits"), bitmap(64).alias("more_bits"),
         F.transform(F.slice("tokens", 1, length), lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix"),
     )
 
 
-def _bit(token: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-
-
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Length, positional and bitmap filters on two sets that share the token at place ``pos`` of each."""
     col = lambda side, name: F.col(f"{side}.{name}")
@@ -85,7 +87,7 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     shared = F.least(
         F.least(col(a, "n"), col(b, "n")),
         F.least(col(a, "pos"), col(b, "pos")) + F.least(col(a, "n") - col(a, "pos"), col(b, "n") - col(b, "pos")),
-        (total - F.bit_count(col(a, "bits").bitwiseXOR(col(b, "bits")))) / 2,
+        (total - sum(F.bit_count(col(a, bits).bitwiseXOR(col(b, bits))) for bits in ("bits", "more_bits"))) / 2,
     )
     return (100 + percent) * shared >= percent * total
 
@@ -93,10 +95,10 @@ def _may_match(a: str, b: str, percent: int) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Of the pairs (key, bits, other_key, other_bits), the sets (key, bits) whose Jaccard similarity is high enough."""
     wanted = pairs.select(*SET).unionByName(pairs.select(F.col("other_key").alias("key"), F.col("other_bits").alias("bits"))).distinct()
-    places = sets.join(wanted, list(SET), "left_semi").select(*SET, F.col("doc_id").alias("id"), F.col("text_key").alias("text"), F.col("line_no").alias("line"))
-    held = texts.join(_small_side(places.select(F.col("id"), F.col("text").alias("in_text")).distinct()), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("in_text")), "left_semi")
-    same_place = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("text")) & (F.col("line_no") == F.col("line"))
-    tokens = line_sets(held, rarity).join(places, same_place).select(*SET, "tokens").dropDuplicates(list(SET))
+    places = sets.join(wanted, list(SET), "left_semi").select(*SET, F.col("doc_id").alias("id"), F.col("text_key").alias("of_text"), F.col("line_no").alias("no"))
+    here = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("of_text")) & (F.col("line_no") == F.col("no"))
+    lines = text_lines(texts).join(_small_side(places), here).dropDuplicates(list(SET))
+    tokens = lines.select(*SET, line_tokens(rarity).alias("tokens"))
     others = tokens.select(F.col("key").alias("other_key"), F.col("bits").alias("other_bits"), F.col("tokens").alias("other_tokens"))
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     similar = (100 + percent) * shared >= percent * (F.size("tokens") + F.size("other_tokens"))
@@ -111,17 +113,18 @@ def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     spark = docs.sparkSession
     folder, texts = new_run_dir(spark, "line-dedup"), identified(docs)
     rarity = _rarity(texts)
-    _with_signature(line_sets(texts, rarity), percent).write.parquet(f"{folder}/lines")
+    tokens = text_lines(texts).select("doc_id", "text_key", "line_no", line_tokens(rarity).alias("tokens"))
+    _signatures(tokens, percent).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
     order = F.struct("doc_id", "line_no", "text_key")
-    first = lines.groupBy(*SET).agg(F.min(F.struct(order.alias("at"), "n", "prefix")).alias("first"))
-    first.select(*SET, "first.at.*", "first.n", "first.prefix").write.parquet(f"{folder}/sets")
+    first = lines.groupBy(*SET).agg(F.min(F.struct(order.alias("at"), "n", "more_bits", "prefix")).alias("first"))
+    first.select(*SET, "first.at.*", "first.n", "first.more_bits", "first.prefix").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    entries = sets.select(*SET, "n", "doc_id", "line_no", F.posexplode("prefix").alias("pos", "token")).repartition("token")
+    entries = sets.select(*SET, "more_bits", "n", "doc_id", "line_no", F.posexplode("prefix").alias("pos", "token")).repartition("token")
     by_token = Window.partitionBy("token").orderBy("doc_id", "line_no", "key").rowsBetween(Window.unboundedPreceding, 0)
-    leader = F.first(F.struct(*SET, "n", "pos")).over(by_token)
-    led = entries.select(F.struct(*SET, "n", "pos").alias("a"), leader.alias("b"))
+    leader = F.first(F.struct(*SET, "more_bits", "n", "pos")).over(by_token)
+    led = entries.select(F.struct(*SET, "more_bits", "n", "pos").alias("a"), leader.alias("b"))
     pair = [F.col("a.key").alias("key"), F.col("a.bits").alias("bits"), F.col("b.key").alias("other_key"), F.col("b.bits").alias("other_bits")]
     led.where((F.col("a.key") != F.col("b.key")) & _may_match("a", "b", percent)).select(*pair).distinct().write.parquet(f"{folder}/led")
     _verified(spark.read.parquet(f"{folder}/led"), sets, texts, rarity, percent).write.parquet(f"{folder}/matched")
