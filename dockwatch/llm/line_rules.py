@@ -67,9 +67,9 @@ def host_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared by their words in lower case.
     """
-    raw = F.explode(F.array_distinct(F.split(F.lower("text"), "\n")))
-    lines = identified(docs, F.col("source").alias("host")).select("doc_id", "text_key", "host", words(raw).alias("line_tokens"))
-    return lines.where(F.size("line_tokens") > 0).select(
+    raw = F.explode(F.array_distinct(F.split(F.lower("text"), "\n"))).alias("raw")
+    lines = identified(docs, F.col("source").alias("host")).select("doc_id", "text_key", "host", raw)
+    return lines.where(F.btrim("raw", F.lit(" \t\n\x0b\f\r")) != "").select("doc_id", "text_key", "host", words(F.col("raw")).alias("line_tokens")).select(
         "doc_id", "text_key", "host", F.xxhash64("line_tokens").alias("line"), F.size("line_tokens").alias("line_words"),
     )
 
