@@ -7,13 +7,15 @@ bitmap of all words bound how much more they can share; what is left is compared
 word by word. Built-in functions only.
 
 Equal lines are folded into one before the join. Among many variants of one line
-all pairs would match, but one earlier match is enough: each line is first
-compared with the earliest line behind each of its words, and only lines without
-a match there are compared with all earlier ones.
+all pairs would match, but one earlier match is enough: behind each of its words,
+a line is first held against the earliest line and the one just before it, and
+only if neither may match against all earlier ones.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,16 +82,21 @@ def _signatures(lines: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _pair() -> list[Column]:
+    return [F.col("a.key").alias("key"), F.col("a.bits").alias("bits"), F.col("b.key").alias("other_key"), F.col("b.bits").alias("other_bits")]
+
+
+def _earlier(a: str, b: str) -> Column:
+    return F.struct(f"{a}.doc_id", f"{a}.line_no", f"{a}.key") < F.struct(f"{b}.doc_id", f"{b}.line_no", f"{b}.key")
+
+
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Length, positional and bitmap filters on two sets that share the token at place ``pos`` of each."""
-    col = lambda side, name: F.col(f"{side}.{name}")
-    total = col(a, "n") + col(b, "n")
-    shared = F.least(
-        F.least(col(a, "n"), col(b, "n")),
-        F.least(col(a, "pos"), col(b, "pos")) + F.least(col(a, "n") - col(a, "pos"), col(b, "n") - col(b, "pos")),
-        (total - sum(F.bit_count(col(a, bits).bitwiseXOR(col(b, bits))) for bits in ("bits", "more_bits"))) / 2,
-    )
-    return (100 + percent) * shared >= percent * total
+    of = lambda side, name: F.col(f"{side}.{name}")
+    n, m, i, k = of(a, "n"), of(b, "n"), of(a, "pos"), of(b, "pos")
+    differing = sum(F.bit_count(of(a, bits).bitwiseXOR(of(b, bits))) for bits in ("bits", "more_bits"))
+    shared = F.least(n, m, F.least(i, k) + F.least(n - i, m - k), (n + m - differing) / 2)
+    return (100 + percent) * shared >= percent * (n + m)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
@@ -121,20 +128,33 @@ def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     first.select(*SET, "first.at.*", "first.n", "first.more_bits", "first.prefix").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    entries = sets.select(*SET, "more_bits", "n", "doc_id", "line_no", F.posexplode("prefix").alias("pos", "token")).repartition("token")
-    by_token = Window.partitionBy("token").orderBy("doc_id", "line_no", "key").rowsBetween(Window.unboundedPreceding, 0)
-    leader = F.first(F.struct(*SET, "more_bits", "n", "pos")).over(by_token)
-    led = entries.select(F.struct(*SET, "more_bits", "n", "pos").alias("a"), leader.alias("b"))
-    pair = [F.col("a.key").alias("key"), F.col("a.bits").alias("bits"), F.col("b.key").alias("other_key"), F.col("b.bits").alias("other_bits")]
-    led.where((F.col("a.key") != F.col("b.key")) & _may_match("a", "b", percent)).select(*pair).distinct().write.parquet(f"{folder}/led")
-    _verified(spark.read.parquet(f"{folder}/led"), sets, texts, rarity, percent).write.parquet(f"{folder}/matched")
+    # Bucketed by token, so that the window and both sides of the join read it without moving it again.
+    n_buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_dedup_{uuid.uuid4().hex}"
+    entries = sets.select(*SET, "more_bits", "n", "doc_id", "line_no", F.posexplode("prefix").alias("pos", "token"))
+    entries.repartition(n_buckets, "token").write.bucketBy(n_buckets, "token").option("path", f"{folder}/entries").saveAsTable(table)
+    placed = spark.table(table).select("token", F.struct(*SET, "more_bits", "n", "doc_id", "line_no", "pos").alias("entry"))
+
+    order_in = Window.partitionBy("token").orderBy("entry.doc_id", "entry.line_no", "entry.key")
+    near = placed.select("token", F.col("entry").alias("a"), F.first("entry").over(order_in).alias("first"), F.lag("entry").over(order_in).alias("last"))
+    to_first, to_last = (F.coalesce((F.col("a.key") != F.col(f"{b}.key")) & _may_match("a", b, percent), F.lit(False)) for b in ("first", "last"))
+    near = near.withColumn("to_first", to_first).withColumn("to_last", to_last)
+    easy = near.where("to_first or to_last").select("a", F.when(F.col("to_first"), F.col("first")).otherwise(F.col("last")).alias("b"))
+    others = placed.select(F.col("token").alias("of"), F.col("entry").alias("b"))
+    behind = (F.col("token") == F.col("of")) & _earlier("b", "a") & _may_match("a", "b", percent)
+    hard = near.where("not to_first and not to_last").select("token", "a").join(others, behind).select("a", "b")
+    pairs = easy.withColumn("easy", F.lit(True)).unionByName(hard.withColumn("easy", F.lit(False)))
+    pairs.select(*_pair(), "easy").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    _verified(pairs.drop("easy"), sets, texts, rarity, percent).write.parquet(f"{folder}/matched")
     matched = spark.read.parquet(f"{folder}/matched")
 
-    open_entries = entries.join(_small_side(matched), list(SET), "left_anti")
-    earlier = F.struct("b.doc_id", "b.line_no", "b.key") < F.struct("a.doc_id", "a.line_no", "a.key")
-    rest = open_entries.alias("a").join(entries.alias("b"), (F.col("a.token") == F.col("b.token")) & earlier & _may_match("a", "b", percent))
-    rest.select(*pair).distinct().write.parquet(f"{folder}/rest")
-    late = _verified(spark.read.parquet(f"{folder}/rest"), sets, texts, rarity, percent)
+    # Lines whose likely match failed are few; they are compared with all earlier lines now.
+    failed = pairs.where("easy").select(*SET).distinct().join(matched, list(SET), "left_anti").select(F.col("key").alias("k"), F.col("bits").alias("b"))
+    again = placed.join(_small_side(failed), (F.col("entry.key") == F.col("k")) & (F.col("entry.bits") == F.col("b")), "left_semi")
+    again.select("token", F.col("entry").alias("a")).write.parquet(f"{folder}/again")
+    _small_side(spark.read.parquet(f"{folder}/again")).join(others, behind).select(*_pair()).distinct().write.parquet(f"{folder}/late")
+    late = _verified(spark.read.parquet(f"{folder}/late"), sets, texts, rarity, percent)
+    spark.sql(f"DROP TABLE {table}")  # its files stay with the run's others
 
     similar = matched.unionByName(late).distinct().withColumn("similar", F.lit(True))
     state = sets.select(*SET, order.alias("at")).join(similar, list(SET), "left")
