@@ -23,7 +23,7 @@ NO = "NON"
 COUNT_SHAPE = r"^\s*([0-9]+)(?:\.[0-9]+)?\s*$"
 
 # An event time: second precision followed by Z or a +hh:mm / -hh:mm offset.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # A plain decimal number with an optional exponent, spaces around.

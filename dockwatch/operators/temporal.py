@@ -77,6 +77,22 @@ def filter_dates(series: DataFrame, start: dt.date | None = None, end: dt.date |
     return kept
 
 
+def reported_between(obs: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Rows whose event-time text may fall on a UTC date from ``start`` to ``end``.
+
+    Readable event times sort by their local date, which is at most a day from
+    the UTC date. This plain range on the raw text reaches the Parquet scan;
+    ``filter_dates`` then makes the exact cut.
+    """
+    day, text = dt.timedelta(days=1), F.col(C.DUEDATE)
+    kept = obs
+    if start is not None:
+        kept = kept.filter(text >= (start - day).isoformat())
+    if end is not None:
+        kept = kept.filter(text < (end + 2 * day).isoformat())
+    return kept
+
+
 def date_bounds(series: DataFrame) -> DataFrame:
     """First and last calendar date of the series (NULL when it is empty)."""
     return series.agg(

@@ -220,3 +220,19 @@ def approx_rate_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
 def zone_capacity_view(overview: DataFrame) -> DataFrame:
     """Zone, stations, capacity, bikes and occupancy: the data behind the capacity scatter plots."""
     return overview.select(C.ZONE, "nb_stations", "capacite_totale", "total_velos_disponibles", "taux_occupation")
+
+
+def daily_occupancy(obs: DataFrame) -> DataFrame:
+    """Occupancy per UTC day and zone, each station counting once with its last observation of the day.
+
+    Ties go to the greatest bikes, docks, capacity, installed flag and zone. A
+    day without an installed station in a zone has no row.
+    """
+    last = F.max(F.struct(C.EVENT_TIME, C.BIKES, C.DOCKS, C.CAPACITY, C.INSTALLED, C.ZONE)).alias("last")
+    kept = obs.groupBy(C.STATIONCODE, utc_date(F.col(C.EVENT_TIME)).alias("day")).agg(last).filter(F.col("day").isNotNull())
+    per_zone = kept.select("day", "last.*").filter(F.col(C.INSTALLED) == F.lit("OUI")).groupBy("day", C.ZONE).agg(
+        F.count(F.lit(1)).alias("nb_stations"),
+        F.sum(C.CAPACITY).alias("capacite_totale"),
+        F.sum(C.BIKES).alias("total_velos_disponibles"),
+    )
+    return per_zone.withColumn("taux_occupation", occupancy_rate(F.col("total_velos_disponibles"), F.col("capacite_totale")))

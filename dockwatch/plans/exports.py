@@ -52,7 +52,7 @@ def run_batch_reports(spark: SparkSession, raw: DataFrame, output_dir: str) -> D
         obs.unpersist()
     # One read of the three written files, counted per report folder.
     folders = [posixpath.join(output_dir, name) for name in reports]
-    back = spark.read.csv(folders, header=True).select(
+    back = spark.read.options(**files.CSV_READ_OPTIONS).csv(folders).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("report")
     )
     counted = back.groupBy("report").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -85,7 +85,7 @@ def zone_report_export(spark: SparkSession, base_dir: str, folder: str | None =
     stamp = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     obs = snapshots.enrich(tables.station_snapshots(spark, base_dir))
     path, table = export_zone_table(spark, obs, out, stamp)
-    return spark.read.csv(path, header=True, schema=table.schema)
+    return spark.read.options(**files.CSV_READ_OPTIONS).csv(path, schema=table.schema)
 
 
 def write_dedup_snapshots(raw: DataFrame, path: str) -> None:

@@ -303,7 +303,8 @@ def hourly_series_between(
     spark: SparkSession, base_dir: str, start: dt.date | None = EXAMPLE_START, end: dt.date | None = EXAMPLE_END
 ) -> DataFrame:
     """The hourly series restricted to a date range (both ends inclusive)."""
-    return temporal.filter_dates(hourly_series(spark, base_dir), start, end)
+    rows = temporal.reported_between(snapshot_rows(spark, base_dir), start, end)
+    return temporal.filter_dates(temporal.hourly_series(rows), start, end)
 
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,6 +351,16 @@ def station_outage_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.outage_periods(snapshot_rows(spark, base_dir))
 
 
+def station_silence_periods(spark: SparkSession, base_dir: str, threshold_seconds: int = 10_800) -> DataFrame:
+    """Per station, the periods without any observation that are longer than a threshold."""
+    return history.silence_periods(snapshot_rows(spark, base_dir), threshold_seconds)
+
+
+def zone_daily_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and zone, occupancy from each station's last observation of the day."""
+    return zones.daily_occupancy(snapshot_rows(spark, base_dir))
+
+
 # --- further operational checks -------------------------------------------------
 
 

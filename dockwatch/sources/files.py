@@ -21,8 +21,13 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 
+# Reads such a file back as it was: values may hold line breaks, and only a value
+# without quotes can be null (a quoted empty one is empty text).
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+
 
 def read_snapshots(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Scan the snapshot export: header names, every value as text (no inference)."""

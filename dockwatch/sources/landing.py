@@ -48,6 +48,8 @@ def read_landing(
         .option("encoding", "UTF-8")
         .option("nullValue", _NULL_MARKER)
         .option("enforceSchema", "false" if strict else "true")
+        # Spark skips files this much older than the newest one seen; a backfill may bring files of any age.
+        .option("maxFileAge", "36500d")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -50,3 +50,17 @@ def test_no_python_evaluation(spark, sf0001, name):
     text = plan(getattr(reports, name)(spark, sf0001), "simple")
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_history_reads_its_input_once(spark, sf0001):
+    """The executed plans scan the export once and reuse its exchange."""
+    for job in (reports.station_availability_changes, reports.station_daily_turnover, reports.station_outage_periods):
+        result = job(spark, sf0001)
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_date_range_reaches_the_scan(spark, sf0001):
+    plan = reports.hourly_series_between(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(duedate,2025-03-23)" in plan and "LessThan(duedate,2025-04-01)" in plan

@@ -94,3 +94,17 @@ def test_dedup_snapshots_collapses_copies(spark):
     out = {r[C.SOURCE_FILE]: r[C.LANDED_AT] for r in snapshots.dedup_snapshots(df).collect()}
     assert len(out) == 2
     assert out["f1"] < out["f2"]
+
+
+def test_written_report_reads_back_exactly(spark, tmp_path):
+    """Empty, null, quoted, comma and line-break values survive, in Spark and in a standard CSV reader."""
+    import csv
+
+    values = ["", None, 'a "quoted", value', "two\nlines", " spaced ", "plain"]
+    path = str(tmp_path / "report")
+    files.write_report(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, zone string"), path)
+    back = spark.read.options(**files.CSV_READ_OPTIONS).csv(path, schema="id int, zone string")
+    assert [r.zone for r in back.orderBy("id").collect()] == values
+    (part,) = (tmp_path / "report").glob("*.csv")
+    with part.open(newline="") as lines:
+        assert [row[1] for row in csv.reader(lines)][1:] == [v or "" for v in values]

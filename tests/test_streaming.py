@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions import columns as C
 from dockwatch.operators import monitoring, snapshots, temporal, zones
-from dockwatch.sources.landing import LANDING_HEADER, read_landed
-from dockwatch.streaming import queries, sinks, state
+from dockwatch.sources.landing import LANDING_HEADER, read_landed, read_landing
+from dockwatch.streaming import monitor, queries, sinks, state
 from test_edge_rows import EDGE_CSV
 
 EDGE_LINES = EDGE_CSV.strip().splitlines()[1:]
@@ -204,3 +204,49 @@ def test_dedup_within_a_window_still_drops_close_copies(spark, landing, tmp_path
     rows = state.dedup_table(spark, out)
     assert rows.count() == 9
     assert rows.filter(F.col(C.FILE_NAME) == "poll_0-2.csv").count() == 0
+
+
+def observation(installed: str, time: str, bikes: int = 5) -> str:
+    """One invented landing row of a single station."""
+    return f"111111;Test;{installed};10;5;{bikes};3;2;OUI;OUI;{time};48.8, 2.3;Zone;75056"
+
+
+def test_file_of_any_age_is_read_after_a_restart(spark, tmp_path):
+    folder, out, checkpoint = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "cp")
+    folder.mkdir()
+    for name, landed in (("new.csv", FIRST_LANDING), ("old.csv", FIRST_LANDING - 30 * 86_400)):
+        land(folder, name, [observation("OUI", "2025-03-12T08:05:00+01:00")], landed)
+        stream = read_landing(spark, str(folder)).writeStream.option("checkpointLocation", checkpoint)
+        stream.trigger(availableNow=True).start(out, format="parquet").awaitTermination()
+    assert {r.file_name for r in spark.read.parquet(out).collect()} == {"new.csv", "old.csv"}
+
+
+def test_hour_without_installed_stations_leaves_the_series(spark, tmp_path):
+    folder, root = tmp_path / "feed", str(tmp_path / "series")
+    folder.mkdir()
+    land(folder, "a.csv", [observation("OUI", "2025-03-12T08:05:00+01:00"), observation("OUI", "2025-03-12T10:05:00+01:00")], FIRST_LANDING)
+    land(folder, "b.csv", [observation("NON", "2025-03-12T08:10:00+01:00")], FIRST_LANDING + 60)
+    stream = queries.live_stream(spark, str(folder), per_file=True)
+    state.start_hourly_series(stream, root, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    found = state.hourly_series_table(spark, root)
+    assert found.count() == 1 and same_rows(found, temporal.hourly_series(landed_rows(spark, str(folder))))
+
+
+def test_a_failed_query_ends_the_wait_for_all():
+    class Query:
+        """Stands in for a streaming query that runs on, or has failed."""
+
+        def __init__(self, failed):
+            self.isActive, self.failed = not failed, failed
+
+        def awaitTermination(self, timeout=None):
+            if self.failed:
+                raise RuntimeError("sink failed")
+
+        def stop(self):
+            self.isActive = False
+
+    started = {"runs on": Query(False), "fails": Query(True)}
+    with pytest.raises(RuntimeError, match="sink failed"):
+        monitor.await_all(started)
+    assert not started["runs on"].isActive
