@@ -158,3 +158,17 @@ def feed_file_lag(files: DataFrame, live: DataFrame) -> DataFrame:
         "newest_event",
         seconds_between(F.col(C.LANDED_AT), F.col("newest_event")).alias("lag_seconds"),
     ).orderBy(asc(C.LANDED_AT), asc(C.FILE_NAME))
+
+
+#: A landed file is late when its newest event is older than this.
+LATE_AFTER_SECONDS = 3 * 3600
+
+
+def late_files(live: DataFrame, threshold_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Landed files whose newest event time is more than ``threshold_seconds`` behind their landing time.
+
+    All rows count, installed or not. A file without a valid event time is not reported.
+    """
+    files = live.groupBy(C.FILE_NAME).agg(F.max(C.LANDED_AT).alias(C.LANDED_AT), F.max(C.EVENT_TIME).alias("newest_event"))
+    lag = seconds_between(F.col(C.LANDED_AT), F.col("newest_event")).alias("lag_seconds")
+    return files.select("*", lag).where(F.col("lag_seconds") > threshold_seconds)

@@ -92,15 +92,40 @@ def alerts_table(spark: SparkSession, output: str, kind: str, schema=None) -> Da
     stream's schema).
     """
     if not sinks.has_batches(spark, output):
-        if schema is None:
-            raise ValueError(f"no alerts written yet at {output}")
-        return spark.createDataFrame([], schema)
+        return sinks.empty_result(spark, schema, "alerts")
     rows = sinks.read_collection(spark, output)
     return rows.orderBy(F.col(sinks.BATCH_ID), desc(monitoring.ALERT_ORDER[kind])).select(
         *monitoring.ALERT_COLUMNS[kind]
     )
 
 
+def start_late_file_alerts(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    threshold_seconds: int = monitoring.LATE_AFTER_SECONDS,
+    every: str = ALERT_EVERY,
+    available_now: bool = False,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Append one alert for each landed file whose newest event is older than the threshold.
+
+    A file arrives whole within one batch, so no state is needed and later files change no alert.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(monitoring.late_files(batch, threshold_seconds), output, batch_id)
+
+    return start_batch_job(stream.select(C.FILE_NAME, C.LANDED_AT, C.EVENT_TIME), handle, checkpoint, name, every, available_now)
+
+
+def late_file_alerts_table(spark: SparkSession, output: str, schema=None) -> DataFrame:
+    """Every late-file alert written so far; none gives an empty table of ``schema``."""
+    if not sinks.has_batches(spark, output):
+        return sinks.empty_result(spark, schema, "late-file alerts")
+    return sinks.read_collection(spark, output).drop(sinks.BATCH_ID)
+
+
 def start_top_observations(
     stream: DataFrame,
     output: str,
@@ -117,7 +142,7 @@ def start_top_observations(
     trigger writes the whole new top ``k`` under its batch id.
     """
     rows = monitoring.top_observation_rows(stream)
-    ties = list(monitoring.TOP_OBSERVATION_TIES)
+    ties, superseded = list(monitoring.TOP_OBSERVATION_TIES), sinks.Superseded()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,16 +152,18 @@ def start_top_observations(
             candidates = candidates.unionByName(previous.drop(sinks.BATCH_ID))
         elif batch.isEmpty():
             return
+        superseded.will_write(spark, f"{output}/{sinks.BATCH_ID}={batch_id}")
         sinks.write_batch(top(candidates, [C.BIKES], ties, k), output, batch_id)
+        superseded.remove(spark)
 
     return start_batch_job(rows, handle, checkpoint, name, every, available_now)
 
 
-def top_observations_table(spark: SparkSession, output: str, k: int = 20) -> DataFrame:
-    """The current leaderboard: the newest trigger's top ``k``."""
+def top_observations_table(spark: SparkSession, output: str, k: int = 20, schema=None) -> DataFrame:
+    """The current leaderboard: the newest trigger's top ``k``; none gives an empty table of ``schema``."""
     latest = sinks.latest_batch(spark, output)
     if latest is None:
-        raise ValueError(f"no leaderboard written yet at {output}")
+        return sinks.empty_result(spark, schema, "leaderboard")
     ranked = top(latest, [C.BIKES], list(monitoring.TOP_OBSERVATION_TIES), k)
     return ranked.select(*monitoring.TOP_OBSERVATION_COLUMNS)
 
@@ -155,11 +182,13 @@ def start_zone_stats(
     store; each trigger writes the complete table, highest mean occupancy
     first, under its batch id.
     """
-    stats = zones.zone_monitor_stats(stream)
+    stats, superseded = zones.zone_monitor_stats(stream), sinks.Superseded()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.orderBy(desc("avg_occupation_rate"), asc(C.ZONE))
+        superseded.will_write(batch.sparkSession, f"{output}/{sinks.BATCH_ID}={batch_id}")
         sinks.write_batch(ordered.coalesce(1), output, batch_id)
+        superseded.remove(batch.sparkSession)
 
     return start_batch_job(stats, handle, checkpoint, name, every, available_now, output_mode="complete")
 
@@ -172,9 +201,7 @@ def zone_stats_table(spark: SparkSession, output: str, schema=None) -> DataFrame
     """
     latest = sinks.latest_batch(spark, output)
     if latest is None:
-        if schema is None:
-            raise ValueError(f"no zone statistics written yet at {output}")
-        return spark.createDataFrame([], schema)
+        return sinks.empty_result(spark, schema, "zone statistics")
     return latest.drop(sinks.BATCH_ID).orderBy(desc("avg_occupation_rate"), asc(C.ZONE))
 
 
@@ -186,13 +213,22 @@ ZONE_COLLECTION = "stats_arrondissement"
 
 def fanout_batch(batch: DataFrame, batch_id: int, root: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write one micro-batch three ways: the enriched rows, and when it is not empty, each
-    file's top ten rows and per-zone statistics. The batch is cached for the three writes."""
+    file's top ten rows and per-zone statistics. The batch is cached for the three writes.
+
+    A store that is not a file format gets appends, with the collection's name as option ``collection``."""
+
+    def write(rows: DataFrame, collection: str) -> None:
+        if fmt in sinks.FILE_FORMATS:
+            sinks.write_batch(rows, f"{root}/{collection}", batch_id, fmt, options)
+        else:
+            sinks.append_batch(rows, batch_id, fmt, {**(options or {}), "collection": collection})
+
     batch.persist()
     try:
-        sinks.write_batch(batch, f"{root}/{ENRICHED_COLLECTION}", batch_id, fmt, options)
+        write(batch, ENRICHED_COLLECTION)
         if not batch.isEmpty():
-            sinks.write_batch(monitoring.file_top_observations(batch, 10), f"{root}/{TOP_COLLECTION}", batch_id, fmt, options)
-            sinks.write_batch(monitoring.file_zone_stats(batch), f"{root}/{ZONE_COLLECTION}", batch_id, fmt, options)
+            write(monitoring.file_top_observations(batch, 10), TOP_COLLECTION)
+            write(monitoring.file_zone_stats(batch), ZONE_COLLECTION)
     finally:
         batch.unpersist()
 
@@ -219,6 +255,8 @@ def start_fanout(
     return start_batch_job(rows, handle, checkpoint, name, every, available_now)
 
 
-def fanout_collection(spark: SparkSession, root: str, collection: str = ENRICHED_COLLECTION) -> DataFrame:
-    """One collection of the three-way sink, without its batch id."""
+def fanout_collection(spark: SparkSession, root: str, collection: str = ENRICHED_COLLECTION, schema=None) -> DataFrame:
+    """One collection of the three-way sink, without its batch id; none gives an empty table of ``schema``."""
+    if not sinks.has_batches(spark, f"{root}/{collection}"):
+        return sinks.empty_result(spark, schema, collection)
     return sinks.read_collection(spark, f"{root}/{collection}").drop(sinks.BATCH_ID)

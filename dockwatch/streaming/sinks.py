@@ -10,6 +10,8 @@ be written fails the query rather than being dropped.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,60 @@ from dockwatch.sources import storage
 
 BATCH_ID = "batch_id"
 
+#: Formats whose collections are folders of files, where a replay can replace an earlier attempt.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+#: Complete results kept of a table that is rewritten per batch: the newest, and older ones for a replay and for readers.
+KEPT_RESULTS = 3
+
+
+class Superseded:
+    """Removes the complete results of a streaming job that newer ones have replaced.
+
+    Only folders that this run of the job made itself are removed. A replay
+    needs the newest result older than its batch; ``KEPT_RESULTS`` leaves that
+    one, and gives a reader two further triggers to finish.
+    """
+
+    def __init__(self) -> None:
+        self._made: dict[str, list[str]] = {}
+
+    def will_write(self, spark: SparkSession, folder: str) -> None:
+        """Note ``<table>/<key>=<id>`` before it is written; a folder that exists already is not this run's."""
+        made = self._made.setdefault(posixpath.dirname(folder), [])
+        if folder not in made and not storage.exists(spark, folder):
+            made.append(folder)
+
+    def remove(self, spark: SparkSession) -> None:
+        for made in self._made.values():
+            while len(made) > KEPT_RESULTS:
+                storage.remove_tree(spark, made.pop(0))
+
+
+def empty_result(spark: SparkSession, schema, what: str) -> DataFrame:
+    """The result of a job that has written nothing yet: no rows of ``schema``."""
+    if schema is None:
+        raise ValueError(f"no {what} written yet; give a schema to get an empty table")
+    return spark.createDataFrame([], schema)
+
+
+def append_batch(df: DataFrame, batch_id: int, fmt: str, options: dict | None = None) -> None:
+    """Append one micro-batch to a store through its connector, for example a document collection.
+
+    Appends cannot be taken back, so a replayed batch arrives twice. Its rows
+    carry the same ``batch_id``, by which the store or its readers drop the
+    second copy.
+    """
+    df.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").format(fmt).options(**(options or {})).save()
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Write one micro-batch's rows to the collection at ``path``, replacing any earlier attempt.
+    """Write one micro-batch's rows to the files at ``path``, replacing any earlier attempt.
 
-    ``fmt`` is any batch data source (Parquet or JSON files by default, a
-    document-store connector when its package is on the classpath).
+    ``fmt`` is one of ``FILE_FORMATS``; other stores take ``append_batch``.
     """
+    if fmt not in FILE_FORMATS:
+        raise ValueError(f"{fmt} is not a file format; use append_batch")
     writer = (
         df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

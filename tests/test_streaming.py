@@ -193,17 +193,90 @@ def test_live_monitor_runs_every_output(spark, landing, tmp_path):
     assert all(not q.isActive for q in started.values())
 
 
-def test_dedup_within_a_window_still_drops_close_copies(spark, landing, tmp_path):
-    land(landing, "poll_0-2.csv", EDGE_LINES[:3], FIRST_LANDING + 4000)
-    out = str(tmp_path / "out")
-    q = state.start_dedup(
-        queries.live_stream(spark, landing, per_file=True), out, str(tmp_path / "cp"), available_now=True,
-        within="2 hours",
-    )
-    q.awaitTermination()
-    rows = state.dedup_table(spark, out)
-    assert rows.count() == 9
-    assert rows.filter(F.col(C.FILE_NAME) == "poll_0-2.csv").count() == 0
+def forget_commit(checkpoint, batch_id):
+    """Make the next start run the batch again, as after a stop just before its end."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        os.remove(checkpoint / "commits" / name)
+
+
+def feed_rows(rows):
+    return {(r[C.DUEDATE], r[C.FILE_NAME]) for r in rows.collect()}
+
+
+def test_dedup_is_exact_for_old_copies_ties_and_replays(spark, tmp_path):
+    folder, out = tmp_path / "feed", str(tmp_path / "out")
+    folder.mkdir()
+    early, late, junk = (observation("OUI", t) for t in ("2025-03-12T08:05:00+01:00", "2025-03-14T08:05:00+01:00", "no time"))
+    land(folder, "k.csv", [early, junk, early], FIRST_LANDING)
+    land(folder, "z.csv", [late], FIRST_LANDING + 60)
+    stream = queries.live_stream(spark, str(folder))
+    state.start_dedup(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    land(folder, "a.csv", [early], FIRST_LANDING)  # as early as the stored copy, with a smaller name
+    land(folder, "y.csv", [late, junk], FIRST_LANDING + 90 * 86_400)
+    state.start_dedup(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    expected = {("2025-03-12T08:05:00+01:00", "a.csv"), ("2025-03-14T08:05:00+01:00", "z.csv"), ("no time", "k.csv")}
+    assert feed_rows(state.dedup_table(spark, out)) == expected and state.dedup_table(spark, out).count() == 3
+    forget_commit(tmp_path / "cp", 1)
+    state.start_dedup(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    assert feed_rows(state.dedup_table(spark, out)) == expected and spark.read.parquet(out).count() == 4
+
+
+def test_superseded_results_are_removed_and_replays_still_work(spark, tmp_path):
+    folder, root = tmp_path / "feed", str(tmp_path / "out")
+    folder.mkdir()
+    for i in range(6):
+        land(folder, f"{i}.csv", [observation("OUI", f"2025-03-12T08:0{i}:00+01:00", bikes=i)], FIRST_LANDING + 60 * i)
+    stream = queries.live_stream(spark, str(folder), per_file=True)
+    jobs = {"state": state.start_station_state, "series": state.start_hourly_series}
+    for _ in range(2):
+        for job, start in jobs.items():
+            start(stream, f"{root}/{job}", str(tmp_path / job), available_now=True).awaitTermination()
+        assert len(os.listdir(f"{root}/state/state")) == sinks.KEPT_RESULTS
+        (hour,) = (d for d in os.listdir(f"{root}/series/kept") if d.startswith(state.HOUR_KEY))
+        assert len(sinks.batch_ids(spark, f"{root}/series/kept/{hour}")) == sinks.KEPT_RESULTS
+        assert [r[C.BIKES] for r in state.station_state_table(spark, f"{root}/state").collect()] == [5]
+        assert same_rows(state.hourly_series_table(spark, f"{root}/series"), temporal.hourly_series(landed_rows(spark, str(folder))))
+        for job in jobs:
+            forget_commit(tmp_path / job, 5)
+
+
+def test_late_files_are_reported_once(spark, tmp_path):
+    folder, out = tmp_path / "feed", str(tmp_path / "out")
+    folder.mkdir()
+    event = 1_741_763_100  # 2025-03-12T08:05:00+01:00
+    for name, lag in (("late.csv", 10_801), ("limit.csv", 10_800), ("ahead.csv", -60)):
+        land(folder, name, [observation("NON", "2025-03-12T08:05:00+01:00"), observation("OUI", "2025-03-12T07:05:00+01:00")], event + lag)
+    land(folder, "junk.csv", [observation("OUI", "no time")], event + 99_999)
+    land(folder, "empty.csv", [], event + 99_999)
+    stream = queries.live_stream(spark, str(folder), per_file=True)
+    for _ in range(2):
+        queries.start_late_file_alerts(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+        assert [(r[C.FILE_NAME], r.lag_seconds) for r in queries.late_file_alerts_table(spark, out).collect()] == [("late.csv", 10_801)]
+
+
+def test_feeds_without_rows_give_empty_tables(spark, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    land(folder, "header_only.csv", [], FIRST_LANDING)
+    stream = queries.live_stream(spark, str(folder))
+    for number, (start, table) in enumerate((
+        (queries.start_fanout, queries.fanout_collection), (queries.start_top_observations, queries.top_observations_table),
+        (queries.start_late_file_alerts, queries.late_file_alerts_table), (state.start_dedup, state.dedup_table),
+        (state.start_station_state, state.station_state_table), (state.start_station_state, state.current_empty_table),
+        (state.start_hourly_series, state.hourly_series_table),
+    )):
+        out = str(tmp_path / f"out{number}")
+        start(stream, out, str(tmp_path / f"cp{number}"), available_now=True).awaitTermination()
+        assert table(spark, out, schema="a int").count() == 0
+
+
+def test_stores_get_appends_and_files_get_replacements(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    for _ in range(2):
+        sinks.append_batch(rows, 7, "parquet", {"path": str(tmp_path / "store")})
+    assert [r[sinks.BATCH_ID] for r in spark.read.parquet(str(tmp_path / "store")).collect()] == [7, 7]
+    with pytest.raises(ValueError, match="append_batch"):
+        sinks.write_batch(rows, str(tmp_path / "files"), 7, "noop")
 
 
 def observation(installed: str, time: str, bikes: int = 5) -> str:
