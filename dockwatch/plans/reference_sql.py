@@ -508,3 +508,60 @@ SELECT source_file, count(*) AS n_rows,
   count(*) FILTER (WHERE duedate_parsed IS NULL) AS n_without_event_time,
   count(DISTINCT landed_at) AS n_deliveries, min(landed_at) AS first_landed_at
 FROM obs GROUP BY 1"""
+
+
+def _usual(value: str, name: str, usable: str = "TRUE") -> str:
+    """A CTE with each station's most frequent usable value, ties to the smallest."""
+    return f"""{name} AS (
+  SELECT stationcode, v FROM (SELECT stationcode, {value} AS v FROM obs WHERE {usable}) WHERE v IS NOT NULL
+  GROUP BY stationcode, v QUALIFY row_number() OVER (PARTITION BY stationcode ORDER BY count(*) DESC, v) = 1
+)"""
+
+
+def _usual_text(column: str, name: str) -> str:
+    return _usual(f"NULLIF(trim(nfc_normalize({column}), ' '), '')", name)
+
+
+_DIRECTORY = f"""{OBS}, {_usual_text("name", "names")}, {_usual_text("nom_arrondissement_communes", "zones")},
+{_usual_text("code_insee_commune", "codes")}, {_usual("capacity", "capacities")},
+{_usual("{'a': latitude, 'b': longitude}", "places", "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")},
+directory AS (
+  SELECT s.stationcode, names.v AS name, zones.v AS nom_arrondissement_communes, codes.v AS code_insee_commune,
+    capacities.v AS capacity, places.v.a AS latitude, places.v.b AS longitude
+  FROM (SELECT DISTINCT stationcode FROM obs) s LEFT JOIN names USING (stationcode) LEFT JOIN zones USING (stationcode)
+  LEFT JOIN codes USING (stationcode) LEFT JOIN capacities USING (stationcode) LEFT JOIN places USING (stationcode)
+)"""
+
+STATION_DIRECTORY_SQL = f"""{_DIRECTORY}
+SELECT * FROM directory"""
+
+STATION_HOURLY_STATE_SQL = f"""{OBS}, kept AS (
+  SELECT *, date_trunc('hour', duedate_parsed AT TIME ZONE 'UTC') AS hour FROM obs WHERE duedate_parsed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, date_trunc('hour', duedate_parsed AT TIME ZONE 'UTC')
+    ORDER BY duedate_parsed DESC, numbikesavailable DESC NULLS LAST, numdocksavailable DESC NULLS LAST,
+      capacity DESC NULLS LAST, is_installed DESC NULLS LAST, is_renting DESC NULLS LAST,
+      nom_arrondissement_communes DESC NULLS LAST) = 1
+), grid AS (
+  SELECT stationcode, h.hour FROM (SELECT stationcode, min(hour) AS first FROM kept GROUP BY 1) s
+  JOIN (SELECT DISTINCT hour FROM kept) h ON h.hour >= s.first
+)
+SELECT g.stationcode, g.hour AS datetime, k.duedate_parsed AS observed_at, k.numbikesavailable, k.numdocksavailable,
+  k.capacity, k.is_installed, k.hour < g.hour AS carried
+FROM grid g ASOF JOIN kept k ON g.stationcode = k.stationcode AND g.hour >= k.hour"""
+
+# Each station holds a range of places in its zone's line; two stations exchange as many bikes as their ranges share.
+REBALANCING_PLAN_SQL = f"""{_DIRECTORY}, latest AS ({STATION_LATEST_STATUS_SQL.removeprefix(OBS)}
+), needs AS (
+  SELECT l.stationcode, d.nom_arrondissement_communes AS zone, numbikesavailable - (7 * l.capacity + 9) // 10 AS surplus,
+    (3 * l.capacity + 9) // 10 - numbikesavailable AS missing
+  FROM latest l JOIN directory d USING (stationcode)
+  WHERE is_installed = 'OUI' AND numbikesavailable IS NOT NULL AND l.capacity > 0
+), give AS (
+  SELECT *, sum(surplus) OVER (PARTITION BY zone ORDER BY surplus DESC, stationcode) AS last FROM needs WHERE surplus > 0
+), take AS (
+  SELECT *, sum(missing) OVER (PARTITION BY zone ORDER BY missing DESC, stationcode) AS last FROM needs WHERE missing > 0
+)
+SELECT g.zone, g.stationcode AS from_code, t.stationcode AS to_code,
+  CAST(least(g.last, t.last) - greatest(g.last - surplus, t.last - t.missing) AS BIGINT) AS bikes
+FROM (SELECT zone, stationcode, surplus, last FROM give) g JOIN (SELECT zone, stationcode, missing, last FROM take) t
+  ON g.zone IS NOT DISTINCT FROM t.zone AND least(g.last, t.last) > greatest(g.last - surplus, t.last - t.missing)"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.functions import columns as C
-from dockwatch.operators import distributions, history, monitoring, snapshots, stations, temporal, zones
+from dockwatch.operators import distributions, history, monitoring, planning, snapshots, stations, temporal, zones
 from dockwatch.sources import tables
 
 
@@ -377,3 +377,21 @@ def rebalancing_priority(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_file_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export file: rows, late rows, rows without event time, deliveries."""
     return snapshots.export_file_health(tables.station_snapshots(spark, base_dir))
+
+
+# --- planning -------------------------------------------------------------
+
+
+def station_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station its usual name, zone, municipality code, capacity and position."""
+    return planning.station_directory(snapshot_rows(spark, base_dir))
+
+
+def station_hourly_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station's last known counts at every hour."""
+    return planning.hourly_state(snapshot_rows(spark, base_dir))
+
+
+def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which bikes to move now, from which station to which in the same zone."""
+    return planning.rebalancing_plan(station_latest_status(spark, base_dir), station_directory(spark, base_dir))

@@ -9,6 +9,9 @@ from dockwatch.plans import reference_sql as R
 from dockwatch.plans import reports
 
 CASES = [
+    ("station_directory", reports.station_directory, R.STATION_DIRECTORY_SQL),
+    ("station_hourly_state", reports.station_hourly_state, R.STATION_HOURLY_STATE_SQL),
+    ("rebalancing_plan", reports.rebalancing_plan, R.REBALANCING_PLAN_SQL),
     ("record_count", reports.record_count, R.RECORD_COUNT_SQL),
     ("enrich_snapshots", reports.enrich_snapshots, R.ENRICH_SNAPSHOTS_SQL),
     ("zone_report", reports.zone_report, R.ZONE_REPORT_SQL),
