@@ -46,13 +46,14 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def document_measures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
+    """Per row: doc_id, text_key, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != "")
-    rows = identified(docs).withColumn("tokens", words(F.col("text"))).withColumn("lines", lines)
+    rows = identified(docs, F.col("source").alias("host")).withColumn("tokens", words(F.col("text"))).withColumn("lines", lines)
     n_words, n_repeated = F.size("tokens").cast("long"), F.col("n_repeat_words")
     return with_repeated_words(rows).select(
         "doc_id",
         "text_key",
+        "host",
         n_words.alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -63,14 +64,14 @@ def document_measures(docs: DataFrame) -> DataFrame:
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
-    """One row for each document and distinct line with a word: host, line (a hash) and line_words.
+    """One row for each line with a word in each document: host, at (its place in the text), line (a hash) and line_words.
 
     Lines are compared by their words in lower case.
     """
-    raw = F.explode(F.array_distinct(F.split(F.lower("text"), "\n"))).alias("raw")
+    raw = F.posexplode(F.split(F.lower("text"), "\n")).alias("at", "raw")
     lines = identified(docs, F.col("source").alias("host")).select("doc_id", "text_key", "host", raw)
-    return lines.where(F.btrim("raw", F.lit(" \t\n\x0b\f\r")) != "").select("doc_id", "text_key", "host", words(F.col("raw")).alias("line_tokens")).select(
-        "doc_id", "text_key", "host", F.xxhash64("line_tokens").alias("line"), F.size("line_tokens").alias("line_words"),
+    return lines.where(F.btrim("raw", F.lit(" \t\n\x0b\f\r")) != "").select("doc_id", "text_key", "host", "at", words(F.col("raw")).alias("line_tokens")).select(
+        "doc_id", "text_key", "host", "at", F.xxhash64("line_tokens").alias("line"), F.size("line_tokens").alias("line_words"),
     )
 
 
@@ -100,14 +101,14 @@ def apply_line_rules(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: flo
     lines = spark.read.parquet(folder)
     common = boilerplate(lines, max_texts, max_share).select(F.col("host").alias("in_host"), F.col("line").alias("common"))
     held = lines.join(common, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("line") == F.col("common")))
-    lost = (
-        held.groupBy("doc_id", "text_key", "line").agg(F.max("line_words").alias("line_words"))  # repeated rows count once
-        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.sum("line_words").alias("lost"))
+    lost = held.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("host").alias("of")).agg(
+        F.collect_set(F.struct("at", "line_words")).alias("lost")  # a set, so that repeated rows count once
     )
-    lost_words = F.coalesce("lost", F.lit(0))
-    rows = document_measures(docs).join(lost, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-    own = F.col("n_words") - lost_words >= min_own_share * F.col("n_words")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & F.col("host").eqNullSafe(F.col("of"))
+    lost_words = F.coalesce(F.aggregate("lost", F.lit(0).cast("long"), lambda total, line: total + line["line_words"]), F.lit(0))
+    rows = document_measures(docs).join(lost, same, "left").withColumn("boilerplate_words", lost_words)
+    own = F.col("n_words") - F.col("boilerplate_words") >= min_own_share * F.col("n_words")
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & own).alias("kept"), lost_words.alias("boilerplate_words"),
+        (~F.col("base_failed") & own).alias("kept"), "boilerplate_words",
     )

@@ -33,6 +33,14 @@ def test_boilerplate_rejects_documents_with_little_else(spark):
     assert found[1].kept and found[99].kept and found[99].boilerplate_words == 0
 
 
+def test_boilerplate_counts_every_time_it_stands(spark):
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    text = lambda i: "\n".join([line("menu", 24), line(f"own{i}x", 27), line("foot", 25), line("Menu", 24)])
+    rows = [(i, text(i), "host") for i in range(30)] + [(0, text(0), "host"), (0, text(0), "other")]
+    found = line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.boilerplate_words, r.base_failed, r.kept) for r in found) == [(0, False, True)] + [(73, False, False)] * 31
+
+
 def test_index_search_equals_scoring_every_piece():
     rng, words = random.Random(1), [f"w{i}" for i in range(60)]
     index = ItemIndex([rng.choices(words, k=rng.randint(1, 90)) for _ in range(70)])
