@@ -41,7 +41,7 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizer_file: str
 
 def line_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Quality rules on every document and its host's common lines."""
-    return line_rules.apply_line_rules(read_table(spark, tables, "documents"))
+    return line_rules.apply_line_rules(read_table(spark, tables, "documents")).drop("kept_text")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A menu, footer or licence line stands in a large part of a host's documents.
 Such lines are found by counting, per host, the distinct texts that hold each
-normalised line. A document that loses most of its words with them has little
-text of its own and is rejected. Built-in functions only.
+normalised line. They are removed from the text. A document that loses most of
+its words with them has little text of its own and is rejected. Built-in
+functions only.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def document_measures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_key, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
+    """Per row: doc_id, text_key, host, text, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != "")
     rows = identified(docs, F.col("source").alias("host")).withColumn("tokens", words(F.col("text"))).withColumn("lines", lines)
     n_words, n_repeated = F.size("tokens").cast("long"), F.col("n_repeat_words")
@@ -54,6 +55,7 @@ def document_measures(docs: DataFrame) -> DataFrame:
         "doc_id",
         "text_key",
         "host",
+        "text",
         n_words.alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -87,9 +89,17 @@ def boilerplate(lines: DataFrame, max_texts: int = MAX_TEXTS, max_share: float =
     return found.where(F.col("n_holding") > max_share * F.col("n_texts")).select("host", "line")
 
 
+def _without_lines(places: Column) -> Column:
+    """``text`` without the lines at ``places``, from its array ``text_lines``; null places remove nothing."""
+    left = F.array_except(F.sequence(F.lit(0), F.size("text_lines") - 1), places)
+    return F.when(places.isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("text_lines", i)), "\n"))
+
+
 def apply_line_rules(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, min_own_share: float = MIN_OWN_SHARE) -> DataFrame:
-    """Per row of ``docs``: doc_id, its measures, base_failed, boilerplate_words and kept.
+    """Per row of ``docs``: doc_id, its measures, base_failed, kept, boilerplate_words and kept_text.
 
+    ``kept_text`` is the text without its host's boilerplate, of rejected
+    documents too; the measures are those of the whole text.
     ``kept`` is false where the base rules fail or where boilerplate leaves less
     than ``min_own_share`` of the words. Null text counts as empty and fails; a
     null source is a host of its own. Repeated rows each give a row with the
@@ -106,9 +116,10 @@ def apply_line_rules(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: flo
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & F.col("host").eqNullSafe(F.col("of"))
     lost_words = F.coalesce(F.aggregate("lost", F.lit(0).cast("long"), lambda total, line: total + line["line_words"]), F.lit(0))
-    rows = document_measures(docs).join(lost, same, "left").withColumn("boilerplate_words", lost_words)
+    rows = document_measures(docs).join(lost, same, "left").withColumn("boilerplate_words", lost_words).withColumn("text_lines", F.split("text", "\n"))
     own = F.col("n_words") - F.col("boilerplate_words") >= min_own_share * F.col("n_words")
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & own).alias("kept"), "boilerplate_words",
+        _without_lines(F.col("lost.at")).alias("kept_text"),
     )

@@ -22,6 +22,7 @@ def test_line_rules(spark, odd_docs, no_docs, odd_documents):
                 covered |= {k, k + 1, k + 2, seen[w], seen[w] + 1, seen[w] + 2}
             seen.setdefault(w, k)
         assert (found[i].n_words, found[i].n_repeat_words) == (len(words), len(covered))
+        assert found[i].kept_text == (text or "")  # no line is common here
     assert line_rules.apply_line_rules(no_docs).count() == 0
 
 
@@ -33,6 +34,13 @@ def test_boilerplate_rejects_documents_with_little_else(spark):
     assert found[1].kept and found[99].kept and found[99].boilerplate_words == 0
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    rows = [(i, f"Home | About\n\nOwn line {i}\r\n  home |  ABOUT \nlast {i}\nAll rights reserved\n", "host") for i in range(30)]
+    rows += [(30, "Home | About\nAll rights reserved", "host"), (31, rows[0][1], "other"), (32, rows[0][1], None)]
+    found = {r.doc_id: r.kept_text for r in line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: f"\nOwn line {i}\r\nlast {i}\n" for i in range(30)} | {30: "", 31: rows[0][1], 32: rows[0][1]}
+
+
 def test_boilerplate_counts_every_time_it_stands(spark):
     line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
     text = lambda i: "\n".join([line("menu", 24), line(f"own{i}x", 27), line("foot", 25), line("Menu", 24)])
