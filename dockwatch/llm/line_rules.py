@@ -19,6 +19,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line is boilerplate in a host when more texts than this, and a larger share of them than this, hold it.
 MAX_TEXTS, MAX_SHARE = 20, 0.05
+#: Above this many texts a line is boilerplate whatever its share: a large host has a footer for each language and section.
+COMMON_TEXTS = 200
 #: A document is rejected when boilerplate leaves it less than this share of its words.
 MIN_OWN_SHARE = 0.3
 
@@ -77,16 +79,16 @@ def host_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate(lines: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE) -> DataFrame:
+def boilerplate(lines: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, common_texts: int = COMMON_TEXTS) -> DataFrame:
     """Of ``host_lines``, those (host, line) that more than ``max_texts`` texts and ``max_share`` of the texts of a host hold.
 
-    Copies of one text count once. There are at most ``1 / max_share`` times as
-    many such lines as a host's texts have lines on average.
+    More than ``common_texts`` texts suffice whatever their share. Copies of one
+    text count once.
     """
     texts = lines.groupBy("host").agg(F.count_distinct("text_key").alias("n_texts"))
     holding = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("n_holding")).where(F.col("n_holding") > max_texts)
     found = holding.join(texts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-    return found.where(F.col("n_holding") > max_share * F.col("n_texts")).select("host", "line")
+    return found.where((F.col("n_holding") > max_share * F.col("n_texts")) | (F.col("n_holding") > common_texts)).select("host", "line")
 
 
 def _without_lines(places: Column) -> Column:
@@ -95,7 +97,9 @@ def _without_lines(places: Column) -> Column:
     return F.when(places.isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("text_lines", i)), "\n"))
 
 
-def apply_line_rules(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, min_own_share: float = MIN_OWN_SHARE) -> DataFrame:
+def apply_line_rules(
+    docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, min_own_share: float = MIN_OWN_SHARE, common_texts: int = COMMON_TEXTS
+) -> DataFrame:
     """Per row of ``docs``: doc_id, its measures, base_failed, kept, boilerplate_words and kept_text.
 
     ``kept_text`` is the text without its host's boilerplate, of rejected
@@ -109,7 +113,7 @@ def apply_line_rules(docs: DataFrame, max_texts: int = MAX_TEXTS, max_share: flo
     folder = new_run_dir(spark, "host-lines")
     host_lines(docs).write.parquet(folder)  # a few numbers a line, so that texts are split once
     lines = spark.read.parquet(folder)
-    common = boilerplate(lines, max_texts, max_share).select(F.col("host").alias("in_host"), F.col("line").alias("common"))
+    common = boilerplate(lines, max_texts, max_share, common_texts).select(F.col("host").alias("in_host"), F.col("line").alias("common"))
     held = lines.join(common, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("line") == F.col("common")))
     lost = held.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("host").alias("of")).agg(
         F.collect_set(F.struct("at", "line_words")).alias("lost")  # a set, so that repeated rows count once

@@ -41,6 +41,13 @@ def test_boilerplate_lines_leave_the_text(spark):
     assert found == {i: f"\nOwn line {i}\r\nlast {i}\n" for i in range(30)} | {30: "", 31: rows[0][1], 32: rows[0][1]}
 
 
+def test_a_large_host_has_boilerplate_in_every_language(spark):
+    footers = ["All rights reserved", "Tous droits réservés", "Alle Rechte vorbehalten", "Todos los derechos reservados", "Tutti i diritti riservati"]
+    rows = [(i, f"text {i}\n{footers[i % 5] if i < 1050 else f'quote {i % 30}'}", "host") for i in range(5400)]  # 210 texts are under 4% of them
+    found = {r.doc_id: r.kept_text for r in line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: f"text {i}" if i < 1050 else text for i, text, _ in rows}
+
+
 def test_boilerplate_counts_every_time_it_stands(spark):
     line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
     text = lambda i: "\n".join([line("menu", 24), line(f"own{i}x", 27), line("foot", 25), line("Menu", 24)])
