@@ -6,8 +6,9 @@ without a leading plus or an address written with "(at)". It reads overlapping
 windows; what the windows say is joined over the whole text, checked for its
 kind, and dropped where it meets a span of the rules.
 
-An added span must hold a digit, an at sign or a bracketed "at", so windows
-without any of these are not decoded: they can't change the result.
+An added span must hold a digit, an at sign or a bracketed "at", so decoding
+starts with the windows around these. Where a found span touches the edge of
+its window, the next window on that side is decoded too.
 """
 
 from __future__ import annotations
@@ -170,6 +171,27 @@ def window_starts(text: str) -> list[int]:
     return sorted(starts)
 
 
+def tagged_pieces(texts: Sequence[str], tagger: CharTagger) -> list[list[Span]]:
+    """What the windows of each text say, followed to both sides until no span touches the edge of what was read."""
+    pieces: list[list[Span]] = [[] for _ in texts]
+    windows = [(i, start) for i, t in enumerate(texts) for start in window_starts(t)]
+    known, first = set(windows), 0
+    while some := windows[first : first + 512]:
+        first += len(some)
+        tags = tagger.decode(np.stack([symbols(texts[i][s : s + WINDOW], WINDOW) for i, s in some]))
+        for (i, start), row in zip(some, tags):
+            if not row.any():
+                continue
+            found = list(_tagged(row[: len(texts[i]) - start], start))
+            pieces[i].extend(found)
+            before = start > 0 and any(s == start for _, s, _ in found)
+            after = start + WINDOW < len(texts[i]) and any(e == start + WINDOW for _, _, e in found)
+            more = [(i, start - STRIDE)] * before + [(i, start + STRIDE)] * after
+            windows.extend(w for w in more if w not in known)
+            known.update(more)
+    return pieces
+
+
 def reconciled(text: str, pieces: Sequence[Span], base: Sequence[Span]) -> list[Span]:
     """One reading of the whole text from what overlapping windows found.
 
@@ -208,16 +230,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None = None) -> Dat
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             base = [rule_spans(t) if _TRIGGER.search(t) else [] for t in texts]
-            pieces: list[list[Span]] = [[] for _ in texts]
-            windows = [(i, start) for i, t in enumerate(texts) for start in window_starts(t)]
-            for first in range(0, len(windows), 512):
-                some = windows[first : first + 512]
-                tags = tagger.decode(np.stack([symbols(texts[i][s : s + WINDOW], WINDOW) for i, s in some]))
-                for (i, start), row in zip(some, tags):
-                    if row.any():
-                        pieces[i].extend(_tagged(row[: len(texts[i]) - start], start))
             rows = []
-            for text, own, more in zip(texts, base, pieces):
+            for text, own, more in zip(texts, base, tagged_pieces(texts, tagger)):
                 counts = [sum(s[0] == kind for s in own) for kind in KINDS]
                 spans = own + reconciled(text, more, own) if more else own
                 rows.append((*counts, digest(joined(own, KINDS)), joined(spans, KINDS)))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from dockwatch.llm import personal_data, secret_scan, token_counts
-from dockwatch.llm.char_tagger import N_SYMBOLS, CharTagger
+from dockwatch.llm.char_tagger import N_SYMBOLS, CharTagger, symbols
 from dockwatch.llm.spans import digest
 
 # All addresses, numbers and credentials here are made up for the test.
@@ -57,6 +57,20 @@ def test_tagger_adds_spans_and_keeps_the_rules(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_spans_are_followed_beyond_the_first_windows():
+    class LineTagger:
+        """Takes every line for an address."""
+
+        def decode(self, x):
+            inside = (x != symbols("\n", 1)[0]) & (x != 0)
+            return np.where(inside, np.where(np.roll(inside, 1, axis=1) & (np.arange(x.shape[1]) > 0), 2, 1), 0)
+
+    # The address is made up for the test.
+    address = "ann." * 30 + "lee (at) mail (dot) department (dot) of (dot) further (dot) studies (dot) university (dot) example (dot) edu"
+    text = "some words\n" * 9 + address + "\nmore words" * 9
+    assert personal_data.reconciled(text, personal_data.tagged_pieces([text], LineTagger())[0], []) == [("email", 99, 99 + len(address))]
+
+
 def test_secrets(spark, odd_docs, no_docs):
     (row,) = secret_scan.scan_secrets(spark.createDataFrame([(1, SECRETS)], "doc_id long, text string")).collect()
     spans = [(k, SECRETS[int(a) : int(b)]) for k, a, b in (s.split(":") for s in row.spans.split(","))]
