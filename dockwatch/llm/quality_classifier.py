@@ -4,7 +4,8 @@ Good texts are easy to trust; a fair sample of bad ones is hard to get. So the
 classifier never sees a bad label. It minimises the non-negative unbiased risk
 of positive-unlabelled learning: the loss of unlabelled texts as bad ones, less
 the part that good texts among them are expected to add, which must not fall
-below zero. The share of good texts among the unlabelled is estimated first.
+below zero. The share of good texts among the unlabelled is estimated first,
+from all of them; only the fitting uses a sample.
 
 Inputs are properties of the text alone: how its characters of different
 classes follow each other, and how varied its words are.
@@ -55,6 +56,8 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
+    #: The share of good texts among the unlabelled that the fit assumed.
+    prior: float = 0.5
 
     def inputs(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.mean) / self.scale, -4, 4)
@@ -105,34 +108,49 @@ def _new_model(x: np.ndarray, hidden: int = 12, seed: int = 5) -> QualityModel:
     return QualityModel(x.mean(0), np.maximum(x.std(0), 1e-3), weights)
 
 
-def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled.
+@dataclass
+class Separator:
+    """Tells good texts from unlabelled ones; ``shares`` of ``n_good`` further good texts score at least ``thresholds``."""
+
+    model: QualityModel
+    thresholds: np.ndarray
+    shares: np.ndarray
+    n_good: int
+
+    def reached(self, x: np.ndarray) -> np.ndarray:
+        """How many of the thresholds each text reaches."""
+        return np.searchsorted(self.thresholds, self.model.score(x), side="right")
+
+
+def fit_separator(good: np.ndarray, unlabelled: np.ndarray, further_good: np.ndarray) -> Separator:
+    model = _new_model(np.concatenate([good, unlabelled]))
+    _descend(model, model.inputs(good), model.inputs(unlabelled), None, epochs=6)
+    scores = np.sort(model.score(further_good))
+    thresholds = np.quantile(scores, np.linspace(0, 0.6, 61))
+    return Separator(model, thresholds, 1 - np.searchsorted(scores, thresholds) / len(scores), len(scores))
+
+
+def estimate_prior(separator: Separator, counts: np.ndarray) -> float:
+    """Share of good texts among the unlabelled, of which ``counts[k]`` reach k thresholds.
 
     Any set of texts holds at least this share of its good part among the
-    unlabelled, so the smallest ratio of the two samples' shares above a
-    threshold bounds it from above; a classifier of one sample against the
-    other supplies the thresholds. Half of each sample is kept for the estimate.
+    unlabelled, so the smallest ratio of the two kinds' shares above a
+    threshold bounds it from above.
     """
-    model = _new_model(np.concatenate([good, unlabelled]))
-    _descend(model, model.inputs(good[::2]), model.inputs(unlabelled[::2]), None, epochs=6)
-    p, u = (np.sort(model.score(x)) for x in (good[1::2], unlabelled[1::2]))
-    if not len(p) or not len(u):
-        return 0.5
-    above = lambda x, t: 1 - np.searchsorted(x, t) / len(x)
-    thresholds = np.quantile(p, np.linspace(0, 0.6, 61))
-    margin = lambda n: np.sqrt(np.log(20) / (2 * n))
-    ratios = [(above(u, t) + margin(len(u))) / above(p, t) for t in thresholds if above(p, t) > 0]
-    best = thresholds[int(np.argmin(ratios))]
-    return float(np.clip(above(u, best) / above(p, best), 0.05, 0.98))
-
-
-def fit_quality(good: np.ndarray, unlabelled: np.ndarray, epochs: int = 15) -> QualityModel:
+    above = counts[::-1].cumsum()[::-1][1:] / counts.sum()
+    margin = sum(np.sqrt(np.log(20) / (2 * n)) for n in (counts.sum(), separator.n_good))
+    best = np.argmin((above + margin) / separator.shares)
+    return float(np.clip(above[best] / separator.shares[best], 0.05, 0.98))
+
+
+def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = 15) -> QualityModel:
     """Features of trusted good texts and of unlabelled ones to a model. Without either, every text scores 0.5."""
     model = _new_model(np.concatenate([good, unlabelled, np.zeros((1, 70), np.float32)]))
+    model.prior = prior
     if not len(good) or not len(unlabelled):
         model.weights = [np.zeros_like(w) for w in model.weights]
         return model
-    _descend(model, model.inputs(good), model.inputs(unlabelled), estimate_prior(good, unlabelled), epochs)
+    _descend(model, model.inputs(good), model.inputs(unlabelled), prior, epochs)
     return model
 
 
@@ -141,11 +159,43 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _half(doc_id: str = "doc_id") -> Column:
+    """0 or 1, by the id's hash."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2)).cast("int")
+
+
+def unlabelled_prior(docs: DataFrame, labels: DataFrame, separators: dict[int, Separator]) -> float:
+    """Share of good texts among all documents without a label that are not held out.
+
+    ``separators[h]`` scores the documents of half h and was fitted on the other
+    half, so no text is judged by a separator that has seen it. Only counts
+    reach the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            x, half = np.stack([features(t) for t in batch.column("text").to_pylist()]), batch.column("half").to_numpy()
+            reached = np.zeros(len(x), np.int32)
+            for h, separator in separators.items():
+                reached[half == h] = separator.reached(x[half == h])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("half"), pa.array(reached)], ["doc_id", "half", "reached"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.where(~held_out(F.col("doc_id"))).select("doc_id", _half().alias("half"), text_or_empty().alias("text")).where(F.col("half").isin(*separators))
+    scored = rows.mapInArrow(run, f"doc_id {kind}, half int, reached int")
+    counts = {h: np.zeros(len(s.thresholds) + 1) for h, s in separators.items()}
+    for row in scored.join(labels.select("doc_id"), "doc_id", "left_anti").groupBy("half", "reached").count().collect():
+        counts[row["half"]][row["reached"]] = row["count"]
+    priors = [(estimate_prior(separators[h], n), n.sum()) for h, n in counts.items() if n.sum()]
+    return float(sum(prior * n for prior, n in priors) / sum(n for _, n in priors)) if priors else 0.5
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on at most ``sample_rows`` texts labelled good and as many without a label, none of them held out.
 
     The rows are those whose ids hash lowest, so reruns take the same ones.
-    Labels without a document, null ids and null labels are passed over.
+    Labels without a document, null ids and null labels are passed over. The
+    share of good texts is estimated from all unlabelled texts, not the sample.
     """
     order, ids = F.xxhash64("doc_id"), docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     first = lambda rows: rows.select("doc_id").orderBy(order, "doc_id").limit(sample_rows)
@@ -156,14 +206,21 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             x = np.stack([features(t) for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), pa.array([r.tobytes() for r in x], pa.binary())], ["doc_id", "good", "x"])
+            columns = [*(batch.column(c) for c in ("doc_id", "good", "half")), pa.array([r.tobytes() for r in x], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "half", "x"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # At most twice sample_rows ids, so every task can hold them.
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = texts.mapInArrow(run, f"doc_id {kind}, good boolean, x binary").toPandas().sort_values(["doc_id", "x"])
-    stacked = lambda part: np.stack([np.frombuffer(x, np.float32) for x in part]) if len(part) else np.zeros((0, 70), np.float32)
-    return fit_quality(stacked(rows.x[rows.good]), stacked(rows.x[~rows.good]))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample.withColumn("half", _half())), "doc_id").select("doc_id", "good", "half", "text")
+    rows = texts.mapInArrow(run, f"doc_id {kind}, good boolean, half int, x binary").toPandas().sort_values(["doc_id", "x"])
+    stacked = lambda part: np.stack([np.frombuffer(x, np.float32) for x in part.x]) if len(part) else np.zeros((0, 70), np.float32)
+    good, unlabelled, separators = rows[rows.good], rows[~rows.good], {}
+    for h in (0, 1):
+        parts = good[good.half != h], unlabelled[unlabelled.half != h], good[good.half == h]
+        if all(map(len, parts)):
+            separators[h] = fit_separator(*map(stacked, parts))
+    prior = unlabelled_prior(docs, labels, separators) if separators else 0.5
+    return fit_quality(stacked(good), stacked(unlabelled), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockwatch.llm import decontamination, line_rules, quality_classifier, source_mixing
 from dockwatch.llm.item_index import ItemIndex
@@ -92,6 +93,17 @@ def test_quality_on_held_out_rows(spark, sf001, odd_docs, no_docs):
     assert quality_classifier.score_quality(no_docs, quality_classifier.train_quality(no_docs, labels)).count() == 0
 
 
+def test_share_of_good_texts_comes_from_all_documents(spark):
+    rng = random.Random(4)
+    good = lambda: " ".join("".join(rng.choices("etaoinsh", k=rng.randint(2, 8))) for _ in range(30)) + "."
+    bad = lambda: " ".join("".join(rng.choices("#$%&|<>0123", k=rng.randint(2, 8))) for _ in range(30))  # made up for the test
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    # The unlabelled documents that the sample takes are mostly bad, though three in four of all are good.
+    rows = [(i, good() if i % 4 == 0 or k >= 1000 else bad()) for k, i in enumerate(ids)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, 1) for i in range(0, 4000, 4)], "doc_id long, quality int")
+    assert quality_classifier.train_quality(docs, labels, sample_rows=600).prior == pytest.approx(0.75, abs=0.06)
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.randint(1, 9)), f"s{min(i % 7, 3)}") for i in range(900)]
