@@ -7,11 +7,13 @@ Each job takes ``(spark, tables)``, reads the whole ``documents`` table (and
 from __future__ import annotations
 
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm import (
+    centroids,
     decontamination,
     line_dedup,
     line_rules,
@@ -22,10 +24,15 @@ from dockwatch.llm import (
     simhash,
     source_mixing,
     token_counts,
+    token_files,
+    whitening,
 )
+from dockwatch.sources.storage import new_run_dir
 from dockwatch.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+#: The tokenizer of binary token files, which drops white space.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,3 +85,22 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def line_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without lines that nearly repeat an earlier one."""
     return line_dedup.remove_repeated_lines(read_table(spark, tables, "documents")).select("doc_id", "n_lines", "n_removed", F.col("text").alias("kept_text"))
+
+
+def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the sixteen axes of greatest variance."""
+    return whitening.whitened_components(whitening.whiten(read_table(spark, tables, "embeddings")))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding and its distance to the centroid."""
+    return centroids.cluster_embeddings(read_table(spark, tables, "embeddings"))
+
+
+def document_token_ids(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the token ids of every document to binary files and read them back: place, length and checksum of each."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    docs, folder = read_table(spark, tables, "documents"), posixpath.join(new_run_dir(spark, "token-ids"), "files")
+    token_files.write_token_files(docs, path, folder)
+    written = token_files.read_token_files(spark, folder, docs.schema["doc_id"].dataType.simpleString())
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
