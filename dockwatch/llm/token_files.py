@@ -18,6 +18,7 @@ import os
 import posixpath
 import re
 import struct
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 16_384
 DICTIONARY_BYTES = 65_536
 #: Distinct words that a Python worker remembers from task to task; the memory starts anew beyond them.
 REMEMBERED = 1_000_000
+WORDS_AT_ONCE = 500
 #: Bytes of ids handed to Spark at once.
 BATCH_BYTES = 4_000_000
 
@@ -62,28 +64,27 @@ class IdEncoder:
         self.width = 2 if max(self.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1) <= 65_536 else 4
         self.end = end_id.to_bytes(self.width, "little")
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """Latin letters and the punctuation after them, which the tokenizer always encodes apart; any other word whole.
-
-        Forms of one word then share its encoding. Case makes no difference to the tokenizer.
-        """
-        letters = word.rstrip(".,;:!?")
-        if not letters.lower().isalpha() or letters[-1] > "\u024f":  # one capital turns into a letter and a mark
-            return (word,)
-        return letters.lower() if letters.isascii() else letters, word[len(letters):]
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` as one text, which costs less, and cut its ids where a word begins."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, starts = encoded.ids, [start for start, _ in encoded.offsets] + [sys.maxsize]
+        packed = struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+        begin = place = 0
+        for word in words:
+            place += len(word) + 1
+            end = begin
+            while starts[end] < place:
+                end += 1
+            self.known[word], begin = packed[begin * self.width:end * self.width], end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # str.split also cuts at four control characters that the tokenizer keeps.
         words = [_WORD.findall(t) if _SEPARATOR_CONTROLS.search(t) else t.split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts = {word: self._parts(word) for word in set(chain.from_iterable(words)).difference(self.known)}
-        new = list(set(chain.from_iterable(parts.values())).difference(self.known))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.known[part] = struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
-        self.known.update((word, b"".join(map(self.known.__getitem__, found))) for word, found in parts.items())
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[first:first + WORDS_AT_ONCE])
         return [b"".join(map(self.known.__getitem__, text)) + self.end for text in words]
 
 
