@@ -1,9 +1,11 @@
-"""Command line: run the batch job, the zone export or the live monitor.
+"""Command line: run the batch job, the zone export, the load job or the live monitor.
 
     spark-submit --py-files dockwatch.zip dockwatch/__main__.py batch-reports --csv /exports/snapshots.csv --output /reports/today
     python -m dockwatch batch-reports --tables /data/bikeshare --output /reports/today
     python -m dockwatch zone-export --tables /data/bikeshare --output /exports
     python -m dockwatch live-monitor --landing /landing/station_status --root /shared/live
+    python -m dockwatch live-console --landing /landing/station_status
+    python -m dockwatch load --tables /data/bikeshare --root /shared/history
 
 The session comes from the environment (``spark-submit`` settings or a
 local default); nothing here changes its configuration.
@@ -17,7 +19,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from dockwatch.operators import snapshots
-from dockwatch.plans import exports
+from dockwatch.plans import exports, loading
 from dockwatch.sources import files, tables
 from dockwatch.streaming import monitor
 
@@ -41,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--landing", required=True, help="landing folder of ';'-separated CSV polls")
     live.add_argument("--root", required=True, help="shared folder for outputs and checkpoints")
     live.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+
+    console = commands.add_parser("live-console", help="print live alerts and zone statistics until stopped")
+    console.add_argument("--landing", required=True, help="landing folder of ';'-separated CSV polls")
+
+    load = commands.add_parser("load", help="add deliveries of the export to the history and quarantine tables")
+    load.add_argument("--tables", required=True, help="table folder holding station_snapshots.parquet")
+    load.add_argument("--root", required=True, help="shared folder of the two tables")
     return parser
 
 
@@ -49,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"dockwatch-{args.command}").getOrCreate()
     if args.command == "batch-reports":
         raw = files.read_snapshots(spark, args.csv, args.sep) if args.csv else tables.station_snapshots(spark, args.tables)
-        exports.run_batch_reports(spark, raw, args.output).show(truncate=False)
+        exports.run_batch_reports(spark, raw, args.output, show=True).show(truncate=False)
     elif args.command == "zone-export":
         path, _ = exports.export_zone_table(
             spark,
@@ -60,6 +69,10 @@ def main(argv: list[str] | None = None) -> None:
         print(path)
     elif args.command == "live-monitor":
         monitor.await_all(monitor.start_live_monitor(spark, args.landing, args.root, available_now=args.available_now))
+    elif args.command == "live-console":
+        monitor.await_all(monitor.start_live_console(spark, args.landing))
+    elif args.command == "load":
+        loading.load(tables.station_snapshots(spark, args.tables), args.root)
 
 
 if __name__ == "__main__":

@@ -9,6 +9,8 @@ arrival time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ ALERT_ORDER = {
 ALERT_KINDS = tuple(ALERT_COLUMNS)
 
 
-def alert_rows(obs: DataFrame, kind: str) -> DataFrame:
-    """Unordered alert rows of one kind: ``empty``, ``full``, ``ebike`` or ``out_of_service``.
+def alert_rows(obs: DataFrame, kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Unordered alert rows of one kind: ``empty``, ``full``, ``ebike`` or ``out_of_service``, after the ``keep`` columns.
 
     empty: installed with zero bikes; full: installed with zero free docks;
     ebike: installed with at least one electric bike; out_of_service: not
@@ -55,7 +57,7 @@ def alert_rows(obs: DataFrame, kind: str) -> DataFrame:
         kept = obs.filter(~holds)
     else:
         raise ValueError(f"unknown alert kind {kind!r}; expected one of {ALERT_KINDS}")
-    return kept.select(*ALERT_COLUMNS[kind])
+    return kept.select(*keep, *ALERT_COLUMNS[kind])
 
 
 def order_alerts(rows: DataFrame, kind: str) -> DataFrame:

@@ -83,6 +83,12 @@ def enrich(df: DataFrame, arrival: str | dt.datetime | None = C.LANDED_AT, keep:
     return df.select(*[F.col(k) for k in keep], *feed, *derived)
 
 
+def unreadable_values() -> Column:
+    """Names of the counts, and of ``duedate``, that are missing or cannot be read, in feed order; none gives an empty array."""
+    read = {**{c: count_value(c) for c in C.COUNT_COLUMNS}, C.DUEDATE: event_time(C.DUEDATE)}
+    return F.array_compact(F.array(*[F.when(value.isNull(), F.lit(name)) for name, value in read.items()]))
+
+
 def installed_only(df: DataFrame) -> DataFrame:
     """Keep observations whose ``is_installed`` text is exactly ``OUI``.
 

@@ -10,6 +10,8 @@ table (KPIs, bands, shares) work on one row per zone and stay small.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,3 +238,21 @@ def daily_occupancy(obs: DataFrame) -> DataFrame:
         F.sum(C.BIKES).alias("total_velos_disponibles"),
     )
     return per_zone.withColumn("taux_occupation", occupancy_rate(F.col("total_velos_disponibles"), F.col("capacite_totale")))
+
+
+def zone_day_summaries(obs: DataFrame) -> DataFrame:
+    """Per UTC day and zone of installed observations: their number and a sketch of the distinct names.
+
+    Sketches of any days combine into one for all of them (``stations_between``),
+    in which a name seen on several days counts once. Each is at most a few
+    kilobytes, whatever the number of names.
+    """
+    dated = installed_only(obs).withColumn("day", utc_date(F.col(C.EVENT_TIME)))
+    per_day = dated.groupBy("day", C.ZONE).agg(F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_agg(C.NAME, F.lit(12)).alias("names"))
+    return per_day.filter(F.col("day").isNotNull())
+
+
+def stations_between(summaries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per zone, from its daily summaries: observations and about how many names from ``start`` to ``end``, both included."""
+    within = summaries.filter(F.col("day").between(F.lit(start), F.lit(end)))
+    return within.groupBy(C.ZONE).agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("names")).alias("nb_stations_approx"))

@@ -565,3 +565,86 @@ SELECT g.zone, g.stationcode AS from_code, t.stationcode AS to_code,
   CAST(least(g.last, t.last) - greatest(g.last - surplus, t.last - t.missing) AS BIGINT) AS bikes
 FROM (SELECT zone, stationcode, surplus, last FROM give) g JOIN (SELECT zone, stationcode, missing, last FROM take) t
   ON g.zone IS NOT DISTINCT FROM t.zone AND least(g.last, t.last) > greatest(g.last - surplus, t.last - t.missing)"""
+
+
+def _absent(column: str) -> str:
+    return f"CASE WHEN {_COUNT.format(c=column)} IS NULL THEN '{column}' END"
+
+
+LOAD_SNAPSHOTS_SQL = f"""SELECT *, list_filter([{", ".join(map(_absent, ("capacity", "numdocksavailable", "numbikesavailable", "mechanical", "ebike")))},
+  CASE WHEN ({_EVENT_TIME.format()}) IS NULL THEN 'duedate' END], lambda p: p IS NOT NULL) AS problems
+FROM ({DEDUP_SNAPSHOTS_SQL})"""
+
+# Per day of deliveries, the three batch reports over the rows that landed on it.
+BATCH_RESULTS_SQL = f"""{OBS}, landed AS (
+  SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS run_date FROM obs WHERE is_installed = 'OUI'
+), top AS (
+  SELECT run_date, name, nom_arrondissement_communes, avg(numbikesavailable) AS moy_velos, max(numbikesavailable) AS max_velos,
+    avg(capacity) AS capacite_moyenne
+  FROM landed GROUP BY run_date, name, nom_arrondissement_communes QUALIFY row_number() OVER (PARTITION BY run_date
+    ORDER BY moy_velos DESC NULLS LAST, name NULLS FIRST, nom_arrondissement_communes NULLS FIRST) <= 10
+), zones AS (
+  SELECT run_date, nom_arrondissement_communes, {ZONE_AGGREGATES} FROM landed GROUP BY run_date, nom_arrondissement_communes
+), rates AS (
+  SELECT run_date, name, avg(rate) AS taux_moyen_dispo, count(*) AS nb_mesures FROM landed GROUP BY run_date, name
+), availability AS (
+  SELECT * FROM rates WHERE taux_moyen_dispo > 0
+  QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY taux_moyen_dispo DESC, name NULLS FIRST) <= 15
+), documents AS (
+  SELECT 'top_stations' AS report, * FROM top UNION ALL BY NAME SELECT 'stats_arrondissement' AS report, * FROM zones
+  UNION ALL BY NAME SELECT 'taux_disponibilite' AS report, * FROM availability
+)
+SELECT run_date, report, name, nom_arrondissement_communes, moy_velos, max_velos, capacite_moyenne, nb_stations, capacite_totale,
+  moy_velos_disponibles, total_velos_disponibles, taux_moyen_dispo, nb_mesures
+FROM documents"""
+
+LIVE_EXPORT_COMPARISON_SQL = f"""{OBS}, {LIVE.removeprefix("WITH ")}, ours AS (
+  SELECT stationcode, duedate_parsed, max(numbikesavailable) AS live_bikes FROM live
+  WHERE duedate_parsed IS NOT NULL AND numbikesavailable IS NOT NULL GROUP BY ALL
+), theirs AS (
+  SELECT stationcode, duedate_parsed AS export_time, max(numbikesavailable) AS export_bikes FROM obs
+  WHERE duedate_parsed IS NOT NULL AND numbikesavailable IS NOT NULL GROUP BY ALL
+)
+SELECT o.stationcode, o.duedate_parsed, live_bikes, export_time, export_bikes,
+  CAST(epoch(o.duedate_parsed) - epoch(export_time) AS BIGINT) AS age_seconds, live_bikes - export_bikes AS delta_bikes
+FROM ours o ASOF LEFT JOIN theirs t ON o.stationcode = t.stationcode AND o.duedate_parsed >= t.export_time"""
+
+# Great-circle distance on a sphere of radius 6371 km between the places a and b.
+_KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+NEAREST_ALTERNATIVES_SQL = f"""{_DIRECTORY}, latest AS ({STATION_LATEST_STATUS_SQL.removeprefix(OBS)}
+), sites AS (
+  SELECT l.* EXCLUDE (capacity), d.latitude, d.longitude FROM latest l JOIN directory d USING (stationcode) WHERE is_installed = 'OUI'
+), asking AS (
+  SELECT *, 'empty' AS kind FROM sites WHERE numbikesavailable = 0 UNION ALL SELECT *, 'full' FROM sites WHERE numdocksavailable = 0
+), having_some AS (
+  SELECT *, 'empty' AS kind FROM sites WHERE is_renting = 'OUI' AND numbikesavailable > 0
+  UNION ALL SELECT *, 'full' FROM sites WHERE is_returning = 'OUI' AND numdocksavailable > 0
+)
+SELECT a.stationcode, a.kind, b.stationcode AS alternative_code, {_KM} AS distance_km
+FROM asking a LEFT JOIN having_some b ON a.kind = b.kind AND a.latitude IS NOT NULL AND b.latitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a.stationcode, a.kind ORDER BY distance_km, b.stationcode) = 1"""
+
+STATION_FORECAST_SQL = f"""{CHANGES.split(", changes AS")[0]}, past AS (
+  SELECT *, hour(timezone('Europe/Paris', duedate_parsed)) AS heure, avg(numbikesavailable) OVER (PARTITION BY stationcode) AS mean
+  FROM o WHERE duedate_parsed < '2025-03-31 00:00:00+00'
+), hours AS (
+  SELECT stationcode, heure, sum(numbikesavailable - mean) / (count(*) + 2) AS away FROM past GROUP BY ALL
+)
+SELECT o.stationcode, duedate_parsed, numbikesavailable,
+  CASE WHEN mean IS NOT NULL THEN greatest(mean + coalesce(away, 0), 0) END AS prediction
+FROM o LEFT JOIN (SELECT DISTINCT stationcode, mean FROM past) m ON o.stationcode = m.stationcode
+LEFT JOIN hours h ON o.stationcode = h.stationcode AND h.heure = hour(timezone('Europe/Paris', duedate_parsed))
+WHERE duedate_parsed >= '2025-03-31 00:00:00+00'"""
+
+# Exact counts; the job's estimates must lie close to them.
+ZONE_STATIONS_BETWEEN_SQL = f"""{OBS}
+SELECT nom_arrondissement_communes, count(*) AS n_rows, count(DISTINCT name) AS nb_stations_approx FROM obs
+WHERE is_installed = 'OUI' AND CAST(timezone('UTC', duedate_parsed) AS DATE) BETWEEN '2025-03-17' AND '2025-03-30' GROUP BY 1"""
+
+STATION_CAPACITY_VIEW_SQL = f"""{STATIONS}
+SELECT name, moy_velos, capacite_moyenne, max_velos FROM stations"""
+
+ZONE_CAPACITY_VIEW_SQL = f"""{ZONES}
+SELECT nom_arrondissement_communes, nb_stations, capacite_totale, total_velos_disponibles, taux_occupation FROM overview"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.functions import columns as C
-from dockwatch.operators import distributions, history, monitoring, planning, snapshots, stations, temporal, zones
+from dockwatch.operators import distributions, history, monitoring, planning, seasonal, snapshots, stations, temporal, zones
 from dockwatch.sources import tables
 
 
@@ -379,6 +379,16 @@ def export_file_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.export_file_health(tables.station_snapshots(spark, base_dir))
 
 
+def station_capacity_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station its mean and peak bikes beside its mean capacity, for the station page's table."""
+    return stations.station_capacity_view(station_stats(spark, base_dir))
+
+
+def zone_capacity_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone its stations, capacity, bikes and occupancy, for the zone page's scatter plots."""
+    return zones.zone_capacity_view(zone_overview(spark, base_dir))
+
+
 # --- planning -------------------------------------------------------------
 
 
@@ -395,3 +405,22 @@ def station_hourly_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which bikes to move now, from which station to which in the same zone."""
     return planning.rebalancing_plan(station_latest_status(spark, base_dir), station_directory(spark, base_dir))
+
+
+def nearest_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each station that is now empty or full, the nearest one where a bike can be taken or returned."""
+    return planning.nearest_alternatives(station_latest_status(spark, base_dir), station_directory(spark, base_dir))
+
+
+def live_export_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each live observation beside the same station's latest export observation up to that time."""
+    return history.beside_latest(live_rows(spark, base_dir), snapshot_rows(spark, base_dir))
+
+
+#: The last week of the export is forecast from the weeks before it.
+FORECAST_FROM = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
+
+
+def station_forecast(spark: SparkSession, base_dir: str, cut: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """The bikes forecast for each observation from the cut on, beside those observed."""
+    return seasonal.forecast(snapshot_rows(spark, base_dir), cut)

@@ -21,6 +21,15 @@ def show_report(df: DataFrame, rows: int = 20) -> None:
     df.show(rows, truncate=False)
 
 
+def show_run(raw: DataFrame, input_rows: int, reports: dict[str, DataFrame]) -> None:
+    """Print what a batch run read and found: its number of input rows, their schema and each report."""
+    print(f"Input rows: {input_rows}")
+    raw.printSchema()
+    for name, report in reports.items():
+        print(name)
+        show_report(report)
+
+
 def console_stream(
     stream: DataFrame, name: str, mode: str = "append", every: str = "30 seconds", rows: int = 20
 ) -> StreamingQuery:

@@ -75,9 +75,10 @@ def start_alerts(
     """Append each new alert row of ``kind`` (empty, full, ebike, out_of_service) as its file lands.
 
     Stateless: a row is emitted once, in the trigger after its file arrives,
-    sorted within the trigger (newest first, or most e-bikes first).
+    sorted within the trigger (newest first, or most e-bikes first). The stored
+    rows also name their file, where the stream does.
     """
-    rows = monitoring.alert_rows(stream, kind)
+    rows = monitoring.alert_rows(stream, kind, keep=[c for c in stream.columns if c == C.FILE_NAME])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(monitoring.order_alerts(batch, kind), output, batch_id)

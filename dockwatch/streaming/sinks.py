@@ -59,11 +59,13 @@ def empty_result(spark: SparkSession, schema, what: str) -> DataFrame:
 def append_batch(df: DataFrame, batch_id: int, fmt: str, options: dict | None = None) -> None:
     """Append one micro-batch to a store through its connector, for example a document collection.
 
-    Appends cannot be taken back, so a replayed batch arrives twice. Its rows
-    carry the same ``batch_id``, by which the store or its readers drop the
-    second copy.
+    The connector gets the batch's id as an option too. ``sources.documents`` uses
+    it to count a replayed batch once. With a connector that only appends, such a
+    batch arrives twice; its rows carry the same ``batch_id``, by which the store
+    or its readers drop the second copy.
     """
-    df.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").format(fmt).options(**(options or {})).save()
+    rows = df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+    rows.write.mode("append").format(fmt).options(**{BATCH_ID: str(batch_id), **(options or {})}).save()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:

@@ -45,13 +45,26 @@ def test_per_file_top_ten_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-@pytest.mark.parametrize("name", QUERIES)
+# Jobs built on the station directory compose Unicode text, which Spark has no function for.
+COMPOSING = ("station_directory", "rebalancing_plan")
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in COMPOSING])
 def test_no_python_evaluation(spark, sf0001, name):
     text = plan(getattr(reports, name)(spark, sf0001), "simple")
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
 
 
+@pytest.mark.parametrize("name", COMPOSING)
+def test_only_counted_texts_reach_python(spark, sf0001, name):
+    """Every Arrow step is fed by an aggregate: Python sees each distinct text of a station once."""
+    text = plan(getattr(reports, name)(spark, sf0001), "simple")
+    steps = text.split("ArrowEvalPython")[1:]
+    assert steps and "BatchEvalPython" not in text
+    assert all("HashAggregate" in step.splitlines()[1] for step in steps)
+
+
 def test_history_reads_its_input_once(spark, sf0001):
     """The executed plans scan the export once and reuse its exchange."""
     for job in (reports.station_availability_changes, reports.station_daily_turnover, reports.station_outage_periods):

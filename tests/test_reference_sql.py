@@ -6,12 +6,19 @@ import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
 from dockwatch.plans import reference_sql as R
-from dockwatch.plans import reports
+from dockwatch.plans import exports, loading, reports
 
 CASES = [
     ("station_directory", reports.station_directory, R.STATION_DIRECTORY_SQL),
     ("station_hourly_state", reports.station_hourly_state, R.STATION_HOURLY_STATE_SQL),
     ("rebalancing_plan", reports.rebalancing_plan, R.REBALANCING_PLAN_SQL),
+    ("load_snapshots", loading.load_snapshots, R.LOAD_SNAPSHOTS_SQL),
+    ("batch_results", exports.batch_results, R.BATCH_RESULTS_SQL),
+    ("live_export_comparison", reports.live_export_comparison, R.LIVE_EXPORT_COMPARISON_SQL),
+    ("nearest_alternatives", reports.nearest_alternatives, R.NEAREST_ALTERNATIVES_SQL),
+    ("station_forecast", reports.station_forecast, R.STATION_FORECAST_SQL),
+    ("station_capacity_view", reports.station_capacity_view, R.STATION_CAPACITY_VIEW_SQL),
+    ("zone_capacity_view", reports.zone_capacity_view, R.ZONE_CAPACITY_VIEW_SQL),
     ("record_count", reports.record_count, R.RECORD_COUNT_SQL),
     ("enrich_snapshots", reports.enrich_snapshots, R.ENRICH_SNAPSHOTS_SQL),
     ("zone_report", reports.zone_report, R.ZONE_REPORT_SQL),

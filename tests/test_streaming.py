@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions import columns as C
 from dockwatch.operators import monitoring, snapshots, temporal, zones
+from dockwatch.sources import documents
 from dockwatch.sources.landing import LANDING_HEADER, read_landed, read_landing
-from dockwatch.streaming import monitor, queries, sinks, state
+from dockwatch.streaming import monitor, queries, sinks, state, transitions
 from test_edge_rows import EDGE_CSV
 
 EDGE_LINES = EDGE_CSV.strip().splitlines()[1:]
@@ -323,3 +324,61 @@ def test_a_failed_query_ends_the_wait_for_all():
     with pytest.raises(RuntimeError, match="sink failed"):
         monitor.await_all(started)
     assert not started["runs on"].isActive
+
+
+def poll(*rows) -> list[str]:
+    """Feed lines of (station, event hour, bikes), made up for the test."""
+    return [f"{code};n;OUI;10;5;{bikes};0;0;OUI;OUI;2025-03-12T{hour:02d}:00:00+00:00;;Z;1" for code, hour, bikes in rows]
+
+
+def transition_events(spark, folder, out, checkpoint):
+    stream = transitions.transition_stream(spark, folder)
+    transitions.start_outage_transitions(stream, out, checkpoint, available_now=True).awaitTermination()
+    hours = lambda seen: round((seen.timestamp() - FIRST_LANDING) / 3600, 2)
+    found = transitions.outage_transitions_table(spark, out).collect()
+    return sorted((r.stationcode, hours(r.seen_at), r.kind) for r in found)
+
+
+def test_outage_transitions_across_a_restart(spark, tmp_path):
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(folder)
+    at = lambda hours: FIRST_LANDING + 3600 * hours
+    land(folder, "a.csv", poll(("a", 5, 0), ("b", 5, 3), ("c", 5, 0)), at(0))
+    land(folder, "b.csv", poll(("a", 4, 9), ("a", 5, 9), ("b", 6, 0)), at(1))  # late and repeated rows of a
+    assert transition_events(spark, folder, out, checkpoint) == [("a", 0, "empty"), ("b", 1, "empty"), ("c", 0, "empty")]
+    land(folder, "c.csv", poll(("b", 7, 1), ("c", 7, 2)), at(3))
+    land(folder, "d.csv", poll(("z", 8, 1)), at(3.5))  # time passes for a, which is silent
+    expected = [
+        ("a", 0, "empty"), ("a", 3, "still_empty"), ("b", 1, "empty"), ("b", 3, "recovered"), ("c", 0, "empty"), ("c", 3, "recovered"),
+    ]
+    assert transition_events(spark, folder, out, checkpoint) == expected
+    assert transition_events(spark, folder, out, checkpoint) == expected
+
+
+def test_run_audit_accounts_for_every_file(spark, landing, tmp_path):
+    files = landed_rows(spark, landing).select(C.FILE_NAME, C.LANDED_AT).distinct()
+    files = files.unionByName(files.limit(1).withColumn(C.FILE_NAME, F.lit("poll_3.csv")))
+    for _ in range(2):  # stopping and starting again changes no count
+        monitor.await_all(monitor.start_live_monitor(spark, landing, str(tmp_path), available_now=True, alerts=["empty"]))
+        audit = monitor.audit_files(spark, str(tmp_path), files, landed_rows(spark, landing)).collect()
+        assert sorted((r.file_name, r.n_rows, r.n_enriched, r.n_top) for r in audit) == [*((f"poll_{i}.csv", 3, 3, 3) for i in range(3)), ("poll_3.csv", 0, 0, 0)]
+        assert sum(r.n_alerts for r in audit) == monitoring.alert_rows(landed_rows(spark, landing), "empty").count()
+
+
+def test_fanout_into_documents_counts_a_replay_once(spark, landing, tmp_path):
+    spark.dataSource.register(documents.DocumentFolder)
+    batch = landed_rows(spark, landing).select(C.FILE_NAME, *C.ENRICHED_COLUMNS)
+    for _ in range(2):
+        queries.fanout_batch(batch, 3, str(tmp_path), documents.FORMAT, {"path": str(tmp_path / "docs")})
+    stored = documents.read_documents(spark, str(tmp_path / "docs" / queries.ENRICHED_COLLECTION), batch.schema)
+    assert same_rows(stored, batch)
+
+
+def test_live_results_on_the_console(spark, landing):
+    started = monitor.start_live_console(spark, landing)
+    try:
+        for query in started.values():
+            query.processAllAvailable()
+            assert "Console" in query.lastProgress.sink.description and query.exception() is None
+    finally:
+        monitor.stop_all(started)
