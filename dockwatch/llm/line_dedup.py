@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.llm.words import identified, text_or_empty, words
-from dockwatch.sources.storage import new_run_dir
+from dockwatch.sources.storage import new_run_dir, remove_tree
 
 #: Least Jaccard similarity, in percent.
 MIN_PERCENT = 80
@@ -29,6 +29,9 @@ FREQUENCY_RANGES = 65_536
 #: Up to so many rows of one or two numbers are sent to every task; beyond, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 
+#: Entries are joined in so many parts by token, so that the disk holds one part of them at a time.
+TOKEN_PARTS = 4
+
 SET = ("key", "bits")
 
 
@@ -99,6 +102,35 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (n + m)
 
 
+def _others(entries: DataFrame) -> DataFrame:
+    return entries.select(F.col("token").alias("of"), F.col("entry").alias("b"))
+
+
+def _behind(percent: int) -> Column:
+    """Joins an entry ``a`` with the earlier ones of ``_others`` that have its token and may match."""
+    return (F.col("token") == F.col("of")) & _earlier("b", "a") & _may_match("a", "b", percent)
+
+
+def _write_pairs(entries: DataFrame, path: str, percent: int) -> None:
+    """Write the pairs of sets that share a token of ``entries`` and may match; ``easy`` marks those with the first or last line before."""
+    spark, table, files = entries.sparkSession, f"line_dedup_{uuid.uuid4().hex}", new_run_dir(entries.sparkSession, "line-dedup-entries")
+    # Bucketed by token, so that the window and both sides of the join read it without moving it again.
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        entries.repartition(n_buckets, "token").write.bucketBy(n_buckets, "token").option("path", files).saveAsTable(table)
+        placed = spark.table(table)
+        order = Window.partitionBy("token").orderBy("entry.doc_id", "entry.line_no", "entry.key")
+        near = placed.select("token", F.col("entry").alias("a"), F.first("entry").over(order).alias("first"), F.lag("entry").over(order).alias("last"))
+        to_first, to_last = (F.coalesce((F.col("a.key") != F.col(f"{b}.key")) & _may_match("a", b, percent), F.lit(False)) for b in ("first", "last"))
+        near = near.withColumn("to_first", to_first).withColumn("to_last", to_last)
+        easy = near.where("to_first or to_last").select("a", F.when(F.col("to_first"), F.col("first")).otherwise(F.col("last")).alias("b"))
+        hard = near.where("not to_first and not to_last").select("token", "a").join(_others(placed), _behind(percent)).select("a", "b")
+        easy.withColumn("easy", F.lit(True)).unionByName(hard.withColumn("easy", F.lit(False))).select(*_pair(), "easy").distinct().write.parquet(path)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        remove_tree(spark, files)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Of the pairs (key, bits, other_key, other_bits), the sets (key, bits) whose Jaccard similarity is high enough."""
     wanted = pairs.select(*SET).unionByName(pairs.select(F.col("other_key").alias("key"), F.col("other_bits").alias("bits"))).distinct()
@@ -128,33 +160,21 @@ def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     first.select(*SET, "first.at.*", "first.n", "first.more_bits", "first.prefix").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # Bucketed by token, so that the window and both sides of the join read it without moving it again.
-    n_buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_dedup_{uuid.uuid4().hex}"
     entries = sets.select(*SET, "more_bits", "n", "doc_id", "line_no", F.posexplode("prefix").alias("pos", "token"))
-    entries.repartition(n_buckets, "token").write.bucketBy(n_buckets, "token").option("path", f"{folder}/entries").saveAsTable(table)
-    placed = spark.table(table).select("token", F.struct(*SET, "more_bits", "n", "doc_id", "line_no", "pos").alias("entry"))
-
-    order_in = Window.partitionBy("token").orderBy("entry.doc_id", "entry.line_no", "entry.key")
-    near = placed.select("token", F.col("entry").alias("a"), F.first("entry").over(order_in).alias("first"), F.lag("entry").over(order_in).alias("last"))
-    to_first, to_last = (F.coalesce((F.col("a.key") != F.col(f"{b}.key")) & _may_match("a", b, percent), F.lit(False)) for b in ("first", "last"))
-    near = near.withColumn("to_first", to_first).withColumn("to_last", to_last)
-    easy = near.where("to_first or to_last").select("a", F.when(F.col("to_first"), F.col("first")).otherwise(F.col("last")).alias("b"))
-    others = placed.select(F.col("token").alias("of"), F.col("entry").alias("b"))
-    behind = (F.col("token") == F.col("of")) & _earlier("b", "a") & _may_match("a", "b", percent)
-    hard = near.where("not to_first and not to_last").select("token", "a").join(others, behind).select("a", "b")
-    pairs = easy.withColumn("easy", F.lit(True)).unionByName(hard.withColumn("easy", F.lit(False)))
-    pairs.select(*_pair(), "easy").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    entries = entries.select("token", F.struct(*SET, "more_bits", "n", "doc_id", "line_no", "pos").alias("entry"))
+    for part in range(TOKEN_PARTS):
+        _write_pairs(entries.where(F.pmod("token", F.lit(TOKEN_PARTS)) == part), f"{folder}/pairs/part={part}", percent)
+    spark.read.parquet(f"{folder}/pairs").drop("part").distinct().write.parquet(f"{folder}/all_pairs")
+    pairs = spark.read.parquet(f"{folder}/all_pairs")
     _verified(pairs.drop("easy"), sets, texts, rarity, percent).write.parquet(f"{folder}/matched")
     matched = spark.read.parquet(f"{folder}/matched")
 
     # Lines whose likely match failed are few; they are compared with all earlier lines now.
     failed = pairs.where("easy").select(*SET).distinct().join(matched, list(SET), "left_anti").select(F.col("key").alias("k"), F.col("bits").alias("b"))
-    again = placed.join(_small_side(failed), (F.col("entry.key") == F.col("k")) & (F.col("entry.bits") == F.col("b")), "left_semi")
+    again = entries.join(_small_side(failed), (F.col("entry.key") == F.col("k")) & (F.col("entry.bits") == F.col("b")), "left_semi")
     again.select("token", F.col("entry").alias("a")).write.parquet(f"{folder}/again")
-    _small_side(spark.read.parquet(f"{folder}/again")).join(others, behind).select(*_pair()).distinct().write.parquet(f"{folder}/late")
+    _small_side(spark.read.parquet(f"{folder}/again")).join(_others(entries), _behind(percent)).select(*_pair()).distinct().write.parquet(f"{folder}/late")
     late = _verified(spark.read.parquet(f"{folder}/late"), sets, texts, rarity, percent)
-    spark.sql(f"DROP TABLE {table}")  # its files stay with the run's others
 
     similar = matched.unionByName(late).distinct().withColumn("similar", F.lit(True))
     state = sets.select(*SET, order.alias("at")).join(similar, list(SET), "left")
@@ -176,7 +196,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     lines = F.split("row.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n")
     with_word = F.size(F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != ""))
-    return joined.select(
-        "row.*", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("new_text"),
-        F.greatest(with_word, F.lit(0)).alias("lines_with_word"), F.greatest(F.size("gone"), F.lit(0)).alias("lines_gone"),
-    ).withColumns({"text": F.col("new_text"), "n_lines": F.col("lines_with_word"), "n_removed": F.col("lines_gone")}).drop("new_text", "lines_with_word", "lines_gone")
+    new = {
+        "text": F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept),
+        "n_lines": F.greatest(with_word, F.lit(0)), "n_removed": F.greatest(F.size("gone"), F.lit(0)),
+    }
+    names = [*docs.columns, *(name for name in new if name not in docs.columns)]
+    return joined.select(*(new.get(name, F.col(f"row.`{name}`")).alias(name) for name in names))

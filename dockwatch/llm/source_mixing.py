@@ -117,4 +117,5 @@ def training_rows(docs: DataFrame, **settings) -> DataFrame:
     times = mixed.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.explode("positions").alias("time"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("doc"), F.xxhash64(text_or_empty()).alias("text_key"))
     joined = rows.join(times, F.col("doc").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    return joined.orderBy("time", "doc").select("row.*", "time").withColumn("position", F.col("time")).drop("time")
+    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "position"]
+    return joined.orderBy("time", "doc").select(*kept, F.col("time").alias("position"))
