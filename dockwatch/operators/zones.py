@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions import columns as C
@@ -224,15 +224,22 @@ def zone_capacity_view(overview: DataFrame) -> DataFrame:
     return overview.select(C.ZONE, "nb_stations", "capacite_totale", "total_velos_disponibles", "taux_occupation")
 
 
-def daily_occupancy(obs: DataFrame) -> DataFrame:
-    """Occupancy per UTC day and zone, each station counting once with its last observation of the day.
+def last_of_day(obs: DataFrame) -> DataFrame:
+    """Each station's last observation of each UTC day, if it is installed then.
 
-    Ties go to the greatest bikes, docks, capacity, installed flag and zone. A
-    day without an installed station in a zone has no row.
+    Ties go to the greatest bikes, docks, capacity, installed flag and zone.
     """
     last = F.max(F.struct(C.EVENT_TIME, C.BIKES, C.DOCKS, C.CAPACITY, C.INSTALLED, C.ZONE)).alias("last")
     kept = obs.groupBy(C.STATIONCODE, utc_date(F.col(C.EVENT_TIME)).alias("day")).agg(last).filter(F.col("day").isNotNull())
-    per_zone = kept.select("day", "last.*").filter(F.col(C.INSTALLED) == F.lit("OUI")).groupBy("day", C.ZONE).agg(
+    return kept.select(C.STATIONCODE, "day", "last.*").filter(F.col(C.INSTALLED) == F.lit("OUI"))
+
+
+def daily_occupancy(obs: DataFrame) -> DataFrame:
+    """Occupancy per UTC day and zone, each station counting once with its last observation of the day.
+
+    A day without an installed station in a zone has no row.
+    """
+    per_zone = last_of_day(obs).groupBy("day", C.ZONE).agg(
         F.count(F.lit(1)).alias("nb_stations"),
         F.sum(C.CAPACITY).alias("capacite_totale"),
         F.sum(C.BIKES).alias("total_velos_disponibles"),
@@ -240,6 +247,31 @@ def daily_occupancy(obs: DataFrame) -> DataFrame:
     return per_zone.withColumn("taux_occupation", occupancy_rate(F.col("total_velos_disponibles"), F.col("capacite_totale")))
 
 
+def daily_changes(obs: DataFrame) -> DataFrame:
+    """The network's headline figures per UTC day, with their change in percent since the day before.
+
+    Each station counts once a day (``last_of_day``). ``new_stations`` were on no
+    earlier day. A change is NULL without a row for the previous calendar day.
+    """
+    first = F.min("day").over(Window.partitionBy(C.STATIONCODE))
+    zone_days = last_of_day(obs).withColumn("is_new", F.col("day") == first).groupBy("day", C.ZONE).agg(
+        F.sum(C.BIKES).alias("bikes"), F.count(F.lit(1)).alias("n"), F.count_if("is_new").alias("n_new"), F.avg(C.BIKES).alias("mean")
+    )
+    days = zone_days.groupBy("day").agg(
+        F.sum("bikes").alias("total_velos"), F.sum("n").alias("nb_stations"), F.sum("n_new").alias("new_stations"),
+        F.count(F.lit(1)).alias("nb_zones"), F.avg("mean").alias("moy_velos"),
+    )
+    before = Window.orderBy("day")  # one row a day
+
+    def change(name: str) -> Column:
+        earlier = F.when(F.lag("day").over(before) == F.date_sub("day", 1), F.lag(name).over(before))
+        return percent(F.col(name) - earlier, earlier).alias(f"{name}_change")
+
+    return days.select(
+        "day", "total_velos", change("total_velos"), "nb_stations", "new_stations", "nb_zones", "moy_velos", change("moy_velos")
+    )
+
+
 def zone_day_summaries(obs: DataFrame) -> DataFrame:
     """Per UTC day and zone of installed observations: their number and a sketch of the distinct names.
 

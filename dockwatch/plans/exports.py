@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dockwatch.functions import columns as C
 from dockwatch.functions.timeparts import utc_date
-from dockwatch.operators import rollups, seasonal, snapshots, zones
+from dockwatch.operators import rollups, seasonal, snapshots, stations, temporal, zones
 from dockwatch.operators.history import bike_observations
 from dockwatch.operators.ordering import asc
 from dockwatch.plans.reports import FORECAST_FROM
@@ -199,3 +199,54 @@ def zone_stations_between(
     out = path or posixpath.join(storage.new_run_dir(spark, "zone_stations_between"), "zone_days")
     write_zone_days(snapshots.enrich(tables.station_snapshots(spark, base_dir)), out)
     return zones.stations_between(spark.read.schema(ZONE_DAY_SCHEMA).parquet(out), start, end)
+
+
+#: Written last, so that a version of the dashboard's data sets shows up whole or not at all.
+PUBLISHED = "_PUBLISHED"
+
+DASHBOARD_COLUMNS = (
+    f"{C.NAME} string, {C.ZONE} string, arrondissement string, datetime timestamp_ntz, heure int, moy_velos double, max_velos int, "
+    "capacite_moyenne double, mechanical double, ebike double, nb_stations long, capacite_totale long, moy_velos_disponibles double, "
+    "total_velos_disponibles long, taux_occupation double, taux_moyen_dispo double, nb_mesures long, total_velos long, "
+    "total_stations_actives long, taux_occupation_moyen double, moy_stations_pleines double"
+)
+
+
+def dashboard_datasets(obs: DataFrame) -> dict[str, DataFrame]:
+    """The data sets behind the dashboard's pages, without limits: the pages filter and cut by themselves."""
+    return {
+        TOP_STATIONS_REPORT: stations.station_stats(obs).drop("ratio_ebike"),
+        ZONE_REPORT: zones.zone_overview(zones.zone_stats(obs)).drop("score_performance"),
+        AVAILABILITY_REPORT: stations.station_zone_rates(obs).withColumnRenamed(C.ZONE, "arrondissement"),
+        "temporal_data": temporal.hourly_series(obs, by_zone=True).drop("stations_pleines"),
+        "hourly_performance": temporal.hour_of_day_profile(temporal.hourly_series(obs)),
+    }
+
+
+def publish(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> None:
+    """Write ``datasets`` as the next version under ``root`` and publish it once all are written.
+
+    Until then, and after a failed run, readers find the former version. A run
+    removes none of the earlier ones, which readers may still have open.
+    """
+    version = 1 + max((int(d.removeprefix("version=")) for d in storage.list_dirs(spark, root, "version=")), default=0)
+    for name, df in datasets.items():
+        df.write.parquet(f"{root}/version={version}/{name}")
+    storage.mark(spark, f"{root}/version={version}/{PUBLISHED}")
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest version under ``root`` that is complete; None before the first."""
+    versions = sorted(storage.list_dirs(spark, root, "version="), key=lambda d: int(d.removeprefix("version=")), reverse=True)
+    return next((f"{root}/{v}" for v in versions if storage.exists(spark, f"{root}/{v}/{PUBLISHED}")), None)
+
+
+def dashboard_data(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build and publish the dashboard's data sets from the stored export; return the rows of all, with their ``dataset``."""
+    out = root or storage.new_run_dir(spark, "dashboard_data")
+    datasets = dashboard_datasets(snapshots.enrich(tables.station_snapshots(spark, base_dir)))
+    publish(spark, datasets, out)
+    folder = published(spark, out)
+    none = spark.createDataFrame([], f"dataset string, {DASHBOARD_COLUMNS}")
+    stored = (spark.read.schema(df.schema).parquet(f"{folder}/{name}").withColumn("dataset", F.lit(name)) for name, df in datasets.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored, none)

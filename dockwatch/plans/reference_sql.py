@@ -648,3 +648,80 @@ SELECT name, moy_velos, capacite_moyenne, max_velos FROM stations"""
 
 ZONE_CAPACITY_VIEW_SQL = f"""{ZONES}
 SELECT nom_arrondissement_communes, nb_stations, capacite_totale, total_velos_disponibles, taux_occupation FROM overview"""
+
+# Observations with the time from which and until which they hold, in seconds since the epoch.
+_HELD = f"""{OBS}, seen AS (
+  SELECT stationcode, duedate_parsed, numbikesavailable AS bikes, numdocksavailable AS docks, is_installed FROM obs WHERE duedate_parsed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, duedate_parsed
+    ORDER BY numbikesavailable DESC NULLS LAST, numdocksavailable DESC NULLS LAST, is_installed DESC NULLS LAST) = 1
+), held AS (
+  SELECT *, CAST(epoch(duedate_parsed) AS BIGINT) AS t, CAST(epoch(lead(duedate_parsed) OVER w) AS BIGINT) AS next_t, lead(bikes) OVER w AS next_bikes
+  FROM seen WINDOW w AS (PARTITION BY stationcode ORDER BY duedate_parsed)
+)"""
+
+
+def _pieces(seconds: int, usable: str) -> str:
+    """The held time cut at multiples of ``seconds``."""
+    return f"""pieces AS (
+  SELECT *, slot = t // {seconds} AS own, least(until, (slot + 1) * {seconds}) - greatest(t, slot * {seconds}) AS held FROM (
+    SELECT *, unnest(range(t // {seconds}, (until - 1) // {seconds} + 1)) AS slot
+    FROM (SELECT *, least(next_t, t + 10800) AS until FROM held WHERE is_installed = 'OUI' AND next_t IS NOT NULL AND {usable})
+  )
+)"""
+
+
+STATION_SERVICE_LEVEL_SQL = f"""{_HELD}, {_pieces(86400, "bikes IS NOT NULL AND docks IS NOT NULL")}
+SELECT stationcode, CAST(DATE '1970-01-01' + CAST(slot AS INTEGER) AS DATE) AS day, CAST(sum(held) AS BIGINT) AS known_seconds,
+  CAST(coalesce(sum(held) FILTER (WHERE bikes = 0), 0) AS BIGINT) AS empty_seconds,
+  CAST(coalesce(sum(held) FILTER (WHERE docks = 0), 0) AS BIGINT) AS full_seconds,
+  100.0 * coalesce(sum(held) FILTER (WHERE bikes <> 0 AND docks <> 0), 0)::DOUBLE / sum(held) AS taux_service
+FROM pieces GROUP BY stationcode, slot"""
+
+STATION_UNMET_DEMAND_SQL = f"""{_HELD}, {_pieces(3600, "bikes IS NOT NULL")}, hours AS (
+  SELECT stationcode, CAST(hour(timezone('Europe/Paris', to_timestamp(slot * 3600))) AS INTEGER) AS heure,
+    CAST(coalesce(sum(held) FILTER (WHERE bikes <> 0), 0) AS BIGINT) AS open_seconds,
+    CAST(coalesce(sum(held) FILTER (WHERE bikes = 0), 0) AS BIGINT) AS empty_seconds,
+    CAST(coalesce(sum(bikes - next_bikes) FILTER (WHERE own AND next_t <= t + 10800 AND next_bikes < bikes), 0) AS BIGINT) AS departures
+  FROM pieces GROUP BY 1, 2
+)
+SELECT *, departures::DOUBLE / NULLIF(open_seconds, 0) * empty_seconds AS lost_rides FROM hours"""
+
+AREA_SHORTAGES_SQL = f"""{_DIRECTORY}, state AS ({STATION_HOURLY_STATE_SQL.replace(OBS + ",", "WITH")}
+), known AS (SELECT * FROM state WHERE is_installed = 'OUI' AND numbikesavailable IS NOT NULL
+), near AS (
+  SELECT a.stationcode, b.stationcode AS other FROM directory a JOIN directory b ON a.stationcode <> b.stationcode
+  WHERE a.latitude IS NOT NULL AND b.latitude IS NOT NULL AND {_KM} <= 0.5
+)
+SELECT k.stationcode, k.datetime, count(o.stationcode) AS nb_neighbours
+FROM known k JOIN directory d ON k.stationcode = d.stationcode AND d.latitude IS NOT NULL
+LEFT JOIN near n ON k.stationcode = n.stationcode LEFT JOIN known o ON n.other = o.stationcode AND k.datetime = o.datetime
+WHERE k.numbikesavailable = 0 GROUP BY 1, 2 HAVING coalesce(max(o.numbikesavailable), 0) = 0"""
+
+DAILY_NETWORK_CHANGES_SQL = f"""{OBS}, last AS (
+  SELECT *, CAST(timezone('UTC', duedate_parsed) AS DATE) AS day FROM obs WHERE duedate_parsed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY stationcode, CAST(timezone('UTC', duedate_parsed) AS DATE)
+    ORDER BY duedate_parsed DESC, numbikesavailable DESC NULLS LAST, numdocksavailable DESC NULLS LAST, capacity DESC NULLS LAST,
+      is_installed DESC NULLS LAST, nom_arrondissement_communes DESC NULLS LAST) = 1
+), kept AS (SELECT *, min(day) OVER (PARTITION BY stationcode) AS first_day FROM last WHERE is_installed = 'OUI'
+), zone_days AS (
+  SELECT day, nom_arrondissement_communes, sum(numbikesavailable) AS bikes, count(*) AS n, count(*) FILTER (WHERE day = first_day) AS n_new,
+    avg(numbikesavailable) AS mean FROM kept GROUP BY day, nom_arrondissement_communes
+), days AS (
+  SELECT day, CAST(sum(bikes) AS BIGINT) AS total_velos, CAST(sum(n) AS BIGINT) AS nb_stations, CAST(sum(n_new) AS BIGINT) AS new_stations,
+    count(*) AS nb_zones, avg(mean) AS moy_velos FROM zone_days GROUP BY day
+)
+SELECT d.day, d.total_velos, (d.total_velos - p.total_velos)::DOUBLE / NULLIF(p.total_velos, 0) * 100 AS total_velos_change, d.nb_stations,
+  d.new_stations, d.nb_zones, d.moy_velos, (d.moy_velos - p.moy_velos) / NULLIF(p.moy_velos, 0) * 100 AS moy_velos_change
+FROM days d LEFT JOIN days p ON p.day = d.day - 1"""
+
+DASHBOARD_DATA_SQL = f"""WITH datasets AS (
+  SELECT 'top_stations' AS dataset, * EXCLUDE (ratio_ebike) FROM ({STATION_STATS_SQL})
+  UNION ALL BY NAME SELECT 'stats_arrondissement' AS dataset, * EXCLUDE (score_performance) FROM ({ZONE_OVERVIEW_SQL})
+  UNION ALL BY NAME SELECT 'taux_disponibilite' AS dataset, * RENAME (nom_arrondissement_communes AS arrondissement) FROM ({STATION_ZONE_RATES_SQL})
+  UNION ALL BY NAME SELECT 'temporal_data' AS dataset, * EXCLUDE (stations_pleines) FROM ({ZONE_HOURLY_SERIES_SQL})
+  UNION ALL BY NAME SELECT 'hourly_performance' AS dataset, * FROM ({HOUR_OF_DAY_PROFILE_SQL})
+)
+SELECT dataset, name, nom_arrondissement_communes, arrondissement, datetime, heure, moy_velos, max_velos, capacite_moyenne, mechanical, ebike,
+  nb_stations, capacite_totale, moy_velos_disponibles, total_velos_disponibles, taux_occupation, taux_moyen_dispo, nb_mesures, total_velos,
+  total_stations_actives, taux_occupation_moyen, moy_stations_pleines
+FROM datasets"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwatch.functions import columns as C
-from dockwatch.operators import distributions, history, monitoring, planning, seasonal, snapshots, stations, temporal, zones
+from dockwatch.operators import distributions, history, monitoring, planning, seasonal, service, snapshots, stations, temporal, zones
 from dockwatch.sources import tables
 
 
@@ -424,3 +424,26 @@ FORECAST_FROM = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
 def station_forecast(spark: SparkSession, base_dir: str, cut: dt.datetime = FORECAST_FROM) -> DataFrame:
     """The bikes forecast for each observation from the cut on, beside those observed."""
     return seasonal.forecast(snapshot_rows(spark, base_dir), cut)
+
+
+# --- service in time ------------------------------------------------------
+
+
+def station_service_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and day, the share of time in which riders found both a bike and a free dock."""
+    return service.service_level(snapshot_rows(spark, base_dir))
+
+
+def station_unmet_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and hour of day, an estimate of the rides lost because no bike was there."""
+    return service.unmet_demand(snapshot_rows(spark, base_dir))
+
+
+def area_shortages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which riders found no bike within walking distance of a station."""
+    return service.area_shortages(station_hourly_state(spark, base_dir), station_directory(spark, base_dir))
+
+
+def daily_network_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The home page's headline figures per day, with their change since the day before."""
+    return zones.daily_changes(snapshot_rows(spark, base_dir))

@@ -75,6 +75,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
 def list_dirs(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the sub-folders directly in ``folder`` starting with ``prefix``."""
     fs, jpath = _fs(spark, folder)

@@ -46,7 +46,7 @@ def test_per_file_top_ten_limits_before_the_shuffle(spark, sf0001):
 
 
 # Jobs built on the station directory compose Unicode text, which Spark has no function for.
-COMPOSING = ("station_directory", "rebalancing_plan")
+COMPOSING = ("station_directory", "rebalancing_plan", "area_shortages")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in COMPOSING])

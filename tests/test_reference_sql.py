@@ -19,6 +19,11 @@ CASES = [
     ("station_forecast", reports.station_forecast, R.STATION_FORECAST_SQL),
     ("station_capacity_view", reports.station_capacity_view, R.STATION_CAPACITY_VIEW_SQL),
     ("zone_capacity_view", reports.zone_capacity_view, R.ZONE_CAPACITY_VIEW_SQL),
+    ("station_service_level", reports.station_service_level, R.STATION_SERVICE_LEVEL_SQL),
+    ("station_unmet_demand", reports.station_unmet_demand, R.STATION_UNMET_DEMAND_SQL),
+    ("area_shortages", reports.area_shortages, R.AREA_SHORTAGES_SQL),
+    ("daily_network_changes", reports.daily_network_changes, R.DAILY_NETWORK_CHANGES_SQL),
+    ("dashboard_data", exports.dashboard_data, R.DASHBOARD_DATA_SQL),
     ("record_count", reports.record_count, R.RECORD_COUNT_SQL),
     ("enrich_snapshots", reports.enrich_snapshots, R.ENRICH_SNAPSHOTS_SQL),
     ("zone_report", reports.zone_report, R.ZONE_REPORT_SQL),

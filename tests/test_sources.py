@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockwatch.functions import columns as C
@@ -99,3 +100,16 @@ def test_written_report_reads_back_exactly(spark, tmp_path):
     (part,) = (tmp_path / "report").glob("*.csv")
     with part.open(newline="") as lines:
         assert [row[1] for row in csv.reader(lines)][1:] == [v or "" for v in values]
+
+
+def test_data_sets_are_published_together(spark, tmp_path):
+    """A run that fails halfway leaves the former version in place."""
+    root, one = str(tmp_path / "published"), spark.range(1)
+    assert exports.published(spark, root) is None
+    exports.publish(spark, {"a": one, "b": one}, root)
+    first = exports.published(spark, root)
+    with pytest.raises(Exception, match="broken"):
+        exports.publish(spark, {"a": spark.range(2), "b": one.select(F.raise_error(F.lit("broken")))}, root)
+    assert exports.published(spark, root) == first and spark.read.parquet(f"{first}/a").count() == 1
+    exports.publish(spark, {"a": spark.range(3), "b": one}, root)
+    assert spark.read.parquet(f"{exports.published(spark, root)}/a").count() == 3

@@ -382,3 +382,23 @@ def test_live_results_on_the_console(spark, landing):
             assert "Console" in query.lastProgress.sink.description and query.exception() is None
     finally:
         monitor.stop_all(started)
+
+
+def test_day_documents_grow_with_late_files(spark, tmp_path):
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    os.mkdir(folder)
+
+    def run():
+        state.start_day_documents(queries.live_stream(spark, folder), out, checkpoint, available_now=True).awaitTermination()
+        found = state.day_documents(spark, out).collect()
+        return {(r.stationcode, str(r.day)): [(o.duedate_parsed.hour, o[C.BIKES]) for o in r.observations] for r in found}
+
+    hour = lambda h: (spark.sql(f"SELECT timestamp '2025-03-12T{h:02d}:00:00Z' AS t").first().t).hour  # in the session's zone
+    assert run() == {}
+    land(folder, "a.csv", poll(("a", 9, 4), ("a", 5, 1), ("b", 5, 2)), FIRST_LANDING)
+    assert run() == {("a", "2025-03-12"): [(hour(5), 1), (hour(9), 4)], ("b", "2025-03-12"): [(hour(5), 2)]}
+    land(folder, "b.csv", poll(("a", 7, 3), ("a", 5, 8), ("a", 9, 2)), FIRST_LANDING + 60)
+    expected = {("a", "2025-03-12"): [(hour(5), 8), (hour(7), 3), (hour(9), 4)], ("b", "2025-03-12"): [(hour(5), 2)]}
+    assert run() == expected and run() == expected
+    os.makedirs(os.path.join(out, "batch_id=9", "day=2025-03-12"))  # a batch that was never completed
+    assert run() == expected
