@@ -54,6 +54,9 @@ class CharTagger:
         for tag in range(2, self.n_tags, 2):
             self.allowed[:, tag] = -1e4
             self.allowed[[tag - 1, tag], tag] = 0
+        # Nor does a window begin with one: a span that is cut starts anew.
+        self.begins = np.zeros(self.n_tags, np.float32)
+        self.begins[2::2] = -1e4
 
     def _lstm(self, side: str, x: np.ndarray) -> tuple[np.ndarray, list]:
         """Hidden states (time, batch, hidden) and what the backward pass needs."""
@@ -96,7 +99,7 @@ class CharTagger:
         """Mean negative log-likelihood of the tags ``y`` (time, batch), and its gradients."""
         emit, (both, cache_f, cache_b) = self._emissions(x)
         follow, (steps, size) = self.p["next"] + self.allowed, x.shape
-        alpha, beta = [emit[0]], [np.zeros_like(emit[0])]
+        alpha, beta = [emit[0] + self.begins], [np.zeros_like(emit[0])]
         for t in range(1, steps):
             alpha.append(_logsumexp(alpha[-1][:, :, None] + follow, 1) + emit[t])
             beta.append(_logsumexp(follow + (emit[steps - t] + beta[-1])[:, None, :], 2))
@@ -142,7 +145,7 @@ class CharTagger:
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The likeliest tags (rows, time) of the windows ``x``."""
         emit, _ = self._emissions(x.T)
-        follow, best, came = self.p["next"] + self.allowed, emit[0], []
+        follow, best, came = self.p["next"] + self.allowed, emit[0] + self.begins, []
         for t in range(1, len(emit)):
             scores = best[:, :, None] + follow
             came.append(scores.argmax(1))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwatch.llm.item_index import LEFT_OUT, PIECE_WORDS, ItemIndex, plain_words
+from dockwatch.llm.item_index import LEFT_OUT, PIECE_WORDS, ItemIndex, WordStatistics, plain_words
 from dockwatch.llm.words import slices, text_or_empty
 
 #: Passages are twice as long as the index's pieces and overlap by half, so each piece lies whole in one of them.
@@ -102,7 +102,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_score: float
     rows = docs.select("doc_id", text_or_empty().alias("text"))
 
     def search(items: list[tuple]) -> DataFrame:
-        index = ItemIndex([words for _, words, _ in items])
+        index = ItemIndex([words for _, words, _ in items], statistics)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -115,6 +115,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_score: float
         _arrow_schema = pa.schema([("doc_id", _arrow(docs, "doc_id")), ("item_id", _arrow(benchmark, "item_id")), *((c, pa.float64()) for c in ("score", "question_overlap", "answer_overlap"))])
         return rows.mapInArrow(run, schema)
 
+    # Over all items first, so that scores don't depend on the blocks.
+    statistics = WordStatistics()
+    for block in _blocks(benchmark, block_chars):
+        statistics.add(words for _, words, _ in block)
     found = None
     for block in _blocks(benchmark, block_chars):
         part = search(block)

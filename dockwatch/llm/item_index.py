@@ -35,20 +35,39 @@ def pieces(words: Sequence[str]) -> list[Sequence[str]]:
     return [words[s : s + PIECE_WORDS] for s in starts]
 
 
+class WordStatistics:
+    """How many pieces there are, their words, and in how many pieces each word stands."""
+
+    def __init__(self) -> None:
+        self.pieces, self.words, self.frequency = 0, 0, Counter()
+
+    def add(self, items: Iterable[Sequence[str]]) -> WordStatistics:
+        for words in items:
+            for piece in pieces(words) if words else ():
+                self.pieces += 1
+                self.words += len(piece)
+                self.frequency.update(set(piece))
+        return self
+
+
 class ItemIndex:
-    def __init__(self, items: Iterable[Sequence[str]]):
-        """``items``: the words of each item; items without words are never found."""
+    def __init__(self, items: Sequence[Sequence[str]], statistics: WordStatistics | None = None):
+        """``items``: the words of each item; items without words are never found.
+
+        An index of some of many items needs the ``statistics`` of all, so that
+        scores don't depend on which items share an index.
+        """
+        every = statistics or WordStatistics().add(items)
         self.item_of, bags = [], []
         for item, words in enumerate(items):
             for piece in pieces(words) if words else ():
                 self.item_of.append(item)
                 bags.append(Counter(piece))
-        frequency = Counter(word for bag in bags for word in bag)
-        mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags))
+        frequency, mean = every.frequency, every.words / max(1, every.pieces)
         found: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for piece, bag in enumerate(bags):
             norm = K1 * (1 - B + B * sum(bag.values()) / mean)
-            scores = {w: math.log(1 + (len(bags) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in bag.items()}
+            scores = {w: math.log(1 + (every.pieces - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in bag.items()}
             whole = sum(scores.values())
             for word, score in scores.items():
                 found[word].append((piece, score / whole))

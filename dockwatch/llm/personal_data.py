@@ -104,7 +104,7 @@ def example_spans(n: int, seed: int = 11) -> list[tuple[str, list[Span]]]:
 
     def email() -> str:
         user, host, end = name() + rng.choice(["", "." + name(), number(2), "." + number(2)]), name(), rng.choice(["com", "org", "net", "example.com", "fr", "de"])
-        return rng.choice([f"{user}@{host}.{end}"] * 2 + [f"{user} (at) {host}.{end}", f"{user}[at]{host}.{end}", f"{user} @ {host}.{end}", f"{user} (at) {host} (dot) {end}"])
+        return rng.choice([f"{user}@{host}.{end}"] * 2 + [f"{user} (at) {host}.{end}", f"{user}[at]{host}.{end}", f"{user} [at] {host}.{end}", f"{user} @ {host}.{end}", f"{user} (at) {host} (dot) {end}"])
 
     def ip() -> str:
         four = ".".join(str(rng.randint(0, 255)) for _ in range(4))

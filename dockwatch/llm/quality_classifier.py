@@ -164,8 +164,8 @@ def _half(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)).cast("int")
 
 
-def unlabelled_prior(docs: DataFrame, labels: DataFrame, separators: dict[int, Separator]) -> float:
-    """Share of good texts among all documents without a label that are not held out.
+def unlabelled_prior(docs: DataFrame, labelled: DataFrame, separators: dict[int, Separator]) -> float:
+    """Share of good texts among all documents not ``labelled`` (doc_id) and not held out.
 
     ``separators[h]`` scores the documents of half h and was fitted on the other
     half, so no text is judged by a separator that has seen it. Only counts
@@ -184,7 +184,7 @@ def unlabelled_prior(docs: DataFrame, labels: DataFrame, separators: dict[int, S
     rows = docs.where(~held_out(F.col("doc_id"))).select("doc_id", _half().alias("half"), text_or_empty().alias("text")).where(F.col("half").isin(*separators))
     scored = rows.mapInArrow(run, f"doc_id {kind}, half int, reached int")
     counts = {h: np.zeros(len(s.thresholds) + 1) for h, s in separators.items()}
-    for row in scored.join(labels.select("doc_id"), "doc_id", "left_anti").groupBy("half", "reached").count().collect():
+    for row in scored.join(labelled, "doc_id", "left_anti").groupBy("half", "reached").count().collect():
         counts[row["half"]][row["reached"]] = row["count"]
     priors = [(estimate_prior(separators[h], n), n.sum()) for h, n in counts.items() if n.sum()]
     return float(sum(prior * n for prior, n in priors) / sum(n for _, n in priors)) if priors else 0.5
@@ -196,11 +196,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     The rows are those whose ids hash lowest, so reruns take the same ones.
     Labels without a document, null ids and null labels are passed over. The
     share of good texts is estimated from all unlabelled texts, not the sample.
+    Where every text has a label, all serve as unlabelled ones, their labels ignored.
     """
     order, ids = F.xxhash64("doc_id"), docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     first = lambda rows: rows.select("doc_id").orderBy(order, "doc_id").limit(sample_rows)
     good = first(labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))).join(ids, "doc_id", "left_semi"))
-    unlabelled = first(ids.join(labels.select("doc_id"), "doc_id", "left_anti"))
+    labelled = labels.select("doc_id")
+    if ids.join(labelled, "doc_id", "left_anti").isEmpty():
+        labelled = labelled.limit(0)
+    unlabelled = first(ids.join(labelled, "doc_id", "left_anti"))
     sample = good.withColumn("good", F.lit(True)).unionByName(unlabelled.withColumn("good", F.lit(False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +223,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         parts = good[good.half != h], unlabelled[unlabelled.half != h], good[good.half == h]
         if all(map(len, parts)):
             separators[h] = fit_separator(*map(stacked, parts))
-    prior = unlabelled_prior(docs, labels, separators) if separators else 0.5
+    prior = unlabelled_prior(docs, labelled, separators) if separators else 0.5
     return fit_quality(stacked(good), stacked(unlabelled), prior)
 
 

@@ -187,13 +187,13 @@ def repeated_ranges(docs: DataFrame, sketch_bits: int = SKETCH_BITS, group_rows:
             sizes = last - first + 1
             inner = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             text, salts = w.text[first], np.ceil(_as_count(code[first]) / group_rows).astype(np.int64)
-            keys = batch.column("text_key").to_numpy()[text]
+            keys, spread = (batch.column(c).to_numpy()[text] for c in ("text_key", "spread"))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(text)),
                 "text_key": pa.array(keys),
                 "anchor": pa.array(w.anchors[first].view(np.int64)),
                 # Which group of a frequent anchor: by document, or by place where the text repeats itself.
-                "salt": pa.array(np.where(salts > 1, 1 + (keys ^ w.start[first] // 64) % salts, 0).astype(np.int32)),
+                "salt": pa.array(np.where(salts > 1, 1 + (spread ^ w.start[first] // 64) % salts, 0).astype(np.int32)),
                 "start": pa.array(w.start[first].astype(np.int32)),
                 "windows": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(w.hashes[inner].view(np.int64))),
             })
@@ -229,7 +229,7 @@ def repeated_ranges(docs: DataFrame, sketch_bits: int = SKETCH_BITS, group_rows:
 
     folder = new_run_dir(spark, "repeated-passages")
     (
-        docs.mapInArrow(likely, f"doc_id {id_type}, text_key long, anchor long, salt int, start int, windows array<long>")
+        docs.withColumn("spread", F.xxhash64("doc_id", "text_key")).mapInArrow(likely, f"doc_id {id_type}, text_key long, anchor long, salt int, start int, windows array<long>")
         .repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
         .mapInArrow(compare, f"doc_id {id_type}, text_key long, first int, past int, anchor long, window long, done boolean")
         .write.parquet(folder)

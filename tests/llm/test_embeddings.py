@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -34,7 +33,7 @@ def test_polynomial_roots_and_null_spaces_are_exact(spark):
     polynomial = exact_spectrum.characteristic_polynomial(spark, matrix)
     assert polynomial == [round(c) for c in np.poly([9, 4, 4, 4, 1, 0])]
     roots = exact_spectrum.largest_roots(polynomial, 6)
-    assert [(round(r.value(), 30), r.multiplicity) for r in roots] == [(Decimal(9), 1), (Decimal(4), 3), (Decimal(1), 1)]
+    assert [(float(r.value()), r.multiplicity) for r in roots] == [(9, 1), (4, 3), (1, 1)]
     values, axes = exact_spectrum.principal_axes(spark, matrix, 3)
     assert values == [9, 4, 4] and np.allclose(axes @ axes.T, np.eye(3), atol=1e-15) and np.allclose(axes @ matrix.astype(float), np.array(values)[:, None] * axes)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -45,6 +46,29 @@ def test_tagger_gradients_match_differences():
         assert grad[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3)
 
 
+def test_no_window_begins_within_a_span():
+    """A span that a window cuts still has a first character there."""
+    tagger = personal_data.default_tagger()
+    text = "reach me at jane.smith (at) mail.example.org or (212) 555-0187 "
+    tags = tagger.decode(np.stack([symbols((text * 3)[cut:], personal_data.WINDOW) for cut in range(len(text))]))
+    assert not ((tags[:, 0] > 0) & (tags[:, 0] % 2 == 0)).any() and (tags[:, 0] % 2).any()
+
+
+def test_tagger_on_texts_that_it_was_not_trained_for():
+    """Spelt-out addresses and local phone numbers between plain English words, which the training examples lack."""
+    draw, words = random.Random(9), "please send the signed form back to our office before next friday and keep a copy for yourself thanks".split()
+    hits = spans = 0
+    for _ in range(200):
+        user, host = draw.choice(["maria.lopez", "office", "b.chen", "sales22"]), draw.choice(["northlake", "harbor-inn", "cityhall"])
+        span = draw.choice([f"{user} (at) {host}.org", f"{user} [at] {host}.net", f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}", f"{draw.randint(200, 999)}-555-{draw.randint(1000, 9999)}"])
+        before = " ".join(draw.choices(words, k=draw.randint(0, 30)))
+        text = f"{before} {span} {' '.join(draw.choices(words, k=20))}"
+        (pieces,) = personal_data.tagged_pieces([text], personal_data.default_tagger())
+        found = {text[a:b] for _, a, b in personal_data.reconciled(text, pieces, personal_data.rule_spans(text))}
+        hits, spans = hits + (span in found), spans + len(found)
+    assert hits >= 0.8 * 200 and hits >= 0.8 * spans
+
+
 def test_tagger_adds_spans_and_keeps_the_rules(spark, odd_docs, no_docs):
     text = PRIVATE + " Or write ann (at) mail.example.com, or call (212) 555-0199 today."
     rows = spark.createDataFrame([(1, text)], "doc_id long, text string")

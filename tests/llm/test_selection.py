@@ -76,9 +76,12 @@ def test_benchmark_items_are_found(spark, odd_docs, no_docs):
     texts = [(i, f"{sentence(100)} {items[i][1].upper() if i < 10 else ''} {sentence(90)}") for i in range(20)]
     texts.append((20, sentence(30) + " " + items[5][1].split("?")[0]))  # the question alone is no leak
     docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    scores = []
     for block_chars in (10**6, 500):
-        found = decontamination.find_benchmark_items(docs, benchmark, block_chars=block_chars).collect()
+        found = decontamination.find_benchmark_items(docs, benchmark, min_score=0.4, block_chars=block_chars).collect()
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(10)}
+        scores.append({r.doc_id: pytest.approx(r.score) for r in found})
+    assert scores[0] == scores[1]  # whichever items share an index
     assert {r.doc_id for r in decontamination.without_benchmark_items(docs, benchmark).collect()} == set(range(10, 21))
     assert decontamination.find_benchmark_items(odd_docs, benchmark).count() == decontamination.find_benchmark_items(no_docs, benchmark).count() == 0
 
@@ -104,6 +107,15 @@ def test_share_of_good_texts_comes_from_all_documents(spark):
     assert quality_classifier.train_quality(docs, labels, sample_rows=600).prior == pytest.approx(0.75, abs=0.06)
 
 
+def test_quality_where_every_document_has_a_label(spark):
+    rng = random.Random(6)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(30))
+    rows = [(i, text("etaoinsh") + "." if i % 2 else text("#$%&|<>0123")) for i in range(600)]  # made up for the test
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    scored = quality_classifier.score_quality(docs, quality_classifier.train_quality(docs, labels)).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in scored) > 0.95 * len(scored)
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.randint(1, 9)), f"s{min(i % 7, 3)}") for i in range(900)]
