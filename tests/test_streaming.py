@@ -145,6 +145,17 @@ def test_station_state_ignores_older_late_rows(spark, landing, tmp_path):
     assert empty == {"00004", "00005"}
 
 
+def test_a_backlog_of_files_takes_one_trigger_for_transitions(spark, tmp_path):
+    folder, out, checkpoint = tmp_path / "feed", str(tmp_path / "out"), tmp_path / "cp"
+    folder.mkdir()
+    for i in range(250):
+        land(folder, f"{i:03}.csv", [], FIRST_LANDING + 60 * i)
+    land(folder, "250.csv", [observation("OUI", "2025-03-12T08:00:00+01:00", 0)], FIRST_LANDING + 60 * 250)
+    transitions.start_outage_transitions(transitions.transition_stream(spark, str(folder)), out, str(checkpoint), available_now=True).awaitTermination()
+    assert [r.kind for r in transitions.outage_transitions_table(spark, out).collect()] == ["empty"]
+    assert [f for f in os.listdir(checkpoint / "sources" / "0") if f.isdigit()] == ["0"]
+
+
 def test_dedup_keeps_the_first_landed_copy(spark, landing, tmp_path):
     land(landing, "poll_0-2.csv", EDGE_LINES[:3], FIRST_LANDING + 4000)
     out = str(tmp_path / "out")
