@@ -145,6 +145,20 @@ def test_station_state_ignores_older_late_rows(spark, landing, tmp_path):
     assert empty == {"00004", "00005"}
 
 
+@pytest.mark.parametrize("per_file", [True, False])
+def test_empty_list_follows_every_file_of_a_trigger(spark, tmp_path, per_file):
+    folder, root = tmp_path / "feed", str(tmp_path / "out")
+    folder.mkdir()
+    # Made-up files: the third is late, so its bikes are older news than the empty station of the second.
+    for i, (minute, bikes) in enumerate([(10, 5), (20, 0), (15, 4), (30, 0), (40, 3)]):
+        land(folder, f"{i}.csv", [observation("OUI", f"2025-03-12T08:{minute}:00+01:00", bikes)], FIRST_LANDING + 60 * i)
+    stream = queries.live_stream(spark, str(folder), per_file=per_file)
+    state.start_station_state(stream, root, str(tmp_path / "cp"), available_now=True).awaitTermination()
+    changes = state.empty_changes_table(spark, root).orderBy(C.LANDED_AT).collect()
+    assert [(r[C.FILE_NAME], r.empty) for r in changes] == [("1.csv", True), ("4.csv", False)]
+    assert state.current_empty_table(spark, root).count() == 0
+
+
 def test_a_backlog_of_files_takes_one_trigger_for_transitions(spark, tmp_path):
     folder, out, checkpoint = tmp_path / "feed", str(tmp_path / "out"), tmp_path / "cp"
     folder.mkdir()
