@@ -63,6 +63,21 @@ def test_alerts_equal_batch(spark, landing, tmp_path, kind):
     assert same_rows(got, want)
 
 
+def test_alerts_read_each_landed_row_once(spark, landing, tmp_path):
+    """Sorting across tasks must not read the files a second time."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    # Marked as not deterministic, the count stays before the choice of alerts.
+    stream = queries.live_stream(spark, landing).where(counted.asNondeterministic()(C.FILE_NAME))
+    queries.start_alerts(stream, "out_of_service", str(tmp_path / "out"), str(tmp_path / "cp"), available_now=True).awaitTermination()
+    assert sinks.has_batches(spark, str(tmp_path / "out")) and read.value == landed_rows(spark, landing).count()
+
+
 def test_restart_resumes_without_repeating(spark, landing, tmp_path):
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     q = queries.start_alerts(queries.live_stream(spark, landing), "out_of_service", out, cp, available_now=True)
