@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +68,13 @@ def _add(rows: DataFrame, table: str, shape: Callable[[DataFrame], DataFrame]) -
         known = known.unionByName(same_files.select(*_DELIVERED, C.LANDED_AT, F.col(C.LANDED_AT).alias("stored_at")))
     merged = known.groupBy(*_DELIVERED).agg(F.min(C.LANDED_AT).alias(C.LANDED_AT), F.min("stored_at").alias("stored_at"))
     news = merged.where(F.col("stored_at").isNull() | (F.col(C.LANDED_AT) < F.col("stored_at")))
-    news = news.withColumn(CORRECTION, F.col("stored_at").isNotNull()).drop("stored_at").persist()
+    # On disk, these rows leave the tasks' memory to the sort below; it sorts them before ``shape`` widens them.
+    news = news.withColumn(CORRECTION, F.col("stored_at").isNotNull()).drop("stored_at").persist(StorageLevel.DISK_ONLY)
     try:
         if not news.isEmpty():
             # Above every folder there is, complete or not.
             number = 1 + max((int(d.removeprefix("load=")) for d in storage.list_dirs(spark, table, "load=")), default=0)
-            shape(news).sortWithinPartitions(C.SOURCE_FILE).write.parquet(f"{table}/load={number}")
+            shape(news.sortWithinPartitions(C.SOURCE_FILE)).write.parquet(f"{table}/load={number}")
     finally:
         news.unpersist()
 

@@ -82,3 +82,21 @@ def test_nothing_loaded_yet(spark, tmp_path):
     assert loading.loaded_rows(spark, str(tmp_path / "none")).count() == 0
     loading.load(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert loading.loaded_table(spark, str(tmp_path / "none"), loading.HISTORY) is None
+
+
+def test_rows_are_sorted_as_delivered_and_wait_on_disk(spark, tmp_path):
+    plans = []
+
+    def shape(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return loading._history_rows(rows)
+
+    files = ["b.csv", "a.csv", None, "b.csv", "a.csv"]
+    rows = spark.createDataFrame([row(str(i % 4), file=file) for i, file in enumerate(files)] + [(None,) * 16], SCHEMA)
+    loading._add(rows.coalesce(1), str(tmp_path / "history"), shape)
+    assert plans[0].startswith(f"Sort [{C.SOURCE_FILE}") and "StorageLevel(disk," in plans[0]
+    stored = spark.read.parquet(*(str(f) for f in (tmp_path / "history").glob("load=1/*.parquet")))
+    assert stored.count() == 6
+    for part in (tmp_path / "history").glob("load=1/*.parquet"):
+        found = [r[0] or "" for r in spark.read.parquet(str(part)).select(C.SOURCE_FILE).collect()]
+        assert found == sorted(found)
