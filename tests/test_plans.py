@@ -66,12 +66,13 @@ def test_only_counted_texts_reach_python(spark, sf0001, name):
 
 
 def test_history_reads_its_input_once(spark, sf0001):
-    """The executed plans scan the export once and reuse its exchange."""
-    for job in (reports.station_availability_changes, reports.station_daily_turnover, reports.station_outage_periods):
+    """The executed plans scan each table once and reuse its exchange."""
+    tables = {reports.live_export_comparison: 2}
+    for job in (reports.station_availability_changes, reports.station_daily_turnover, reports.station_outage_periods, *tables):
         result = job(spark, sf0001)
         result.collect()
         plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-        assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+        assert plan.count("FileScan parquet") == tables.get(job, 1) and "ReusedExchange" in plan
 
 
 def test_date_range_reaches_the_scan(spark, sf0001):
