@@ -262,6 +262,30 @@ def test_dedup_is_exact_for_old_copies_ties_and_replays(spark, tmp_path):
     assert feed_rows(state.dedup_table(spark, out)) == expected and spark.read.parquet(out).count() == 4
 
 
+def test_dedup_table_groups_only_days_of_several_batches(spark, tmp_path):
+    folder, out = tmp_path / "feed", str(tmp_path / "out")
+    folder.mkdir()
+    first, second, junk, blank = (observation("OUI", t) for t in ("2025-03-12T08:05:00+01:00", "2025-03-14T08:05:00+01:00", "no time", ""))
+    nothing = ";" * 13  # a row made up for the test: every field is empty
+    stream = queries.live_stream(spark, str(folder))
+
+    def table():
+        state.start_dedup(stream, out, str(tmp_path / "cp"), available_now=True).awaitTermination()
+        found = state.dedup_table(spark, out)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        return plan, sorted((r[C.DUEDATE] or "", r[C.FILE_NAME]) for r in found.collect())
+
+    land(folder, "k.csv", [first, first, second, junk, blank, nothing, nothing], FIRST_LANDING)
+    land(folder, "l.csv", [first, second, junk, nothing], FIRST_LANDING + 60)
+    plan, rows = table()
+    assert "Aggregate" not in plan
+    assert rows == [("", "k.csv"), ("", "k.csv"), ("2025-03-12T08:05:00+01:00", "k.csv"), ("2025-03-14T08:05:00+01:00", "k.csv"), ("no time", "k.csv")]
+    land(folder, "j.csv", [first], FIRST_LANDING - 60)
+    plan, rows = table()
+    assert plan.count("Aggregate") == 1 and "Union" in plan
+    assert rows == [("", "k.csv"), ("", "k.csv"), ("2025-03-12T08:05:00+01:00", "j.csv"), ("2025-03-14T08:05:00+01:00", "k.csv"), ("no time", "k.csv")]
+
+
 def test_superseded_results_are_removed_and_replays_still_work(spark, tmp_path):
     folder, root = tmp_path / "feed", str(tmp_path / "out")
     folder.mkdir()
